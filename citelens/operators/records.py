@@ -391,7 +391,7 @@ def affiliation_stats(records: DataFrame) -> DataFrame:
 
 # Profiles over all records.
 
-def distinct_authors_by_class_year(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_authors_by_class_year(records: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Approximate distinct author ids per (class, publication year).
 
     HyperLogLog sketches are merged map-side, and copies of a member add

@@ -127,7 +127,7 @@ def count_classes(spark: SparkSession, topics: Topics, log: str, checkpoint: str
 
 
 def approx_papers_per_topic(spark: SparkSession, topics: Topics, table: str, checkpoint: str,
-                            relative_error: float = 0.01, trigger: dict | None = None) -> DataFrame:
+                            relative_error: float = 0.005, trigger: dict | None = None) -> DataFrame:
     """Continuously maintained estimate of distinct papers per topic.
 
     The state is one HyperLogLog sketch per topic, so it stays small however
