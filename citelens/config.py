@@ -46,3 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_area(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/citelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df):
+    """Spread rows over all cores before a CPU-heavy stage when the input has fewer splits.
+
+    A large scan already has at least as many splits as cores and is left
+    as it is (no shuffle); a small input stored in few files would
+    otherwise parse in a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

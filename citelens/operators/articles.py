@@ -97,14 +97,15 @@ def attach_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
-                     source_weight: float = config.ARTICLE_SOURCE_WEIGHT) -> tuple[DataFrame, DataFrame]:
-    """Feature rows of listed articles with a usable page, and the rejects.
-
-    Every article page is parsed once (``details``); cards are paired with
-    their latest page and the small per-page counts are joined back, so
-    page bodies are never shuffled.  Rejects give the card and a reason:
-    ``no_page``, ``one_header`` or ``no_date``.
+def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
+                             source_weight: float = config.ARTICLE_SOURCE_WEIGHT) -> DataFrame:
+    """Feature columns of every listed card, with its ``status``.
+
+    ``status`` is ``ok`` for a card whose latest page is usable, else the
+    reject reason: ``no_page``, ``one_header`` or ``no_date``.  Every
+    article page is parsed once (``details``); cards are paired with their
+    latest page and the small per-page counts are joined back, so page
+    bodies are never shuffled.
     """
     paired = cards.select(F.col("fetch_id").alias("listing_fetch_id"), "pos", "link", "subject", "year").join(
         latest_fetch_per_url(pages).withColumnRenamed("url", "link"), "link", "left")
@@ -117,22 +118,42 @@ def article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spa
         F.size("references").alias("ref_count"),
     )
     joined = paired.join(facts, "article_fetch_id", "left")
-    reason = (F.when(F.col("article_fetch_id").isNull() | F.col("n_headers").isNull(), "no_page")
+    status = (F.when(F.col("article_fetch_id").isNull() | F.col("n_headers").isNull(), "no_page")
               .when(F.col("n_headers") < 2, "one_header")
-              .when(F.col("public_date").isNull(), "no_date"))
-    marked = joined.withColumn("reason", reason)
-    rejects = marked.where(F.col("reason").isNotNull()).select("listing_fetch_id", "pos", "link", "reason")
-    kept = map_subject_class(marked.where(F.col("reason").isNull()), spark)
-    features = kept.select(
+              .when(F.col("public_date").isNull(), "no_date")
+              .otherwise("ok"))
+    mapped = map_subject_class(joined.withColumn("status", status), spark)
+    return mapped.select(
         "listing_fetch_id", "pos", "link", "class_code", "public_date", F.lit(source_weight).alias("source"),
-        F.coalesce("co_authorship", F.lit(0)).cast("int").alias("co_authorship"),
-        F.coalesce("citation_count", F.lit(0)).cast("int").alias("citation_count"),
-        F.coalesce("ref_count", F.lit(0)).cast("int").alias("ref_count"),
-        "subject", "year",
+        F.greatest(F.col("co_authorship"), F.lit(0)).cast("int").alias("co_authorship"),
+        F.greatest(F.col("citation_count"), F.lit(0)).cast("int").alias("citation_count"),
+        F.greatest(F.col("ref_count"), F.lit(0)).cast("int").alias("ref_count"),
+        "subject", "year", "status",
     )
+
+
+ARTICLE_FEATURE_COLUMNS = ("listing_fetch_id", "pos", "link", "class_code", "public_date", "source",
+                           "co_authorship", "citation_count", "ref_count", "subject", "year")
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable article features and the rejected cards with their reason."""
+    features = checked.where(F.col("status") == "ok").select(*ARTICLE_FEATURE_COLUMNS)
+    rejects = checked.where(F.col("status") != "ok").select(
+        "listing_fetch_id", "pos", "link", F.col("status").alias("reason"))
     return features, rejects
 
 
+def article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
+                     source_weight: float = config.ARTICLE_SOURCE_WEIGHT) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of listed articles with a usable page, and the rejects.
+
+    Both come from :func:`checked_article_features`; store that table once
+    when both are needed, so the pages are parsed a single time.
+    """
+    return split_checked(checked_article_features(cards, pages, details, spark, source_weight))
+
+
 def card_array_documents(cards: DataFrame, name_format: str = "data_research_%s_%d.json") -> DataFrame:
     """One JSON array document per (subject, year), cards in listing order.
 

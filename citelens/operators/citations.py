@@ -41,42 +41,58 @@ def attach_citations(records: DataFrame, responses: DataFrame) -> DataFrame:
 
 def pending_citation_lookups(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct record DOIs that have no usable answer yet."""
-    dois = records.select(F.expr(rec.doi_expr()).alias("doi")).where(F.col("doi").isNotNull()).distinct()
+    dois = rec._per_record(records, doi=rec.doi_expr()).where(F.col("doi").isNotNull()).select("doi").distinct()
     answered = usable_responses(responses).select("doi").distinct()
     return dois.join(answered, "doi", "left_anti")
 
 
-def record_features(members: DataFrame, responses: DataFrame,
-                    source_weight: float = config.RECORD_SOURCE_WEIGHT) -> tuple[DataFrame, DataFrame]:
-    """The seven-column feature table of accepted records, and the rejects.
+def checked_record_features(members: DataFrame, responses: DataFrame,
+                            source_weight: float = config.RECORD_SOURCE_WEIGHT) -> DataFrame:
+    """Feature columns of every non-junk, non-empty member, with its ``status``.
 
-    Accepted records parse as JSON objects under the envelope and have
-    valid author sequence numbers.  Rejects carry the member key and the
-    reason (``invalid_json``, ``no_envelope`` or ``bad_seq``); junk and
-    empty members are skipped silently.
+    ``status`` is ``ok`` for accepted records (JSON objects under the
+    envelope with valid author sequence numbers), else the reject reason
+    (``invalid_json``, ``no_envelope`` or ``bad_seq``).  Storing this one
+    table partitioned by status gives the feature table and the rejects
+    from a single parse.
     """
-    parsed = rec.parse_members(members)
-    accepted = parsed.where(F.col("outcome") == "ok")
     per = rec._per_record(
-        accepted,
-        keep=("year",),
+        rec.enveloped(members),
+        keep=("year", "outcome"),
+        only_enveloped=False,
         public_date=rec.publication_date_expr(),
         co_authorship=rec.author_count_expr(),
         ref_count=rec.reference_count_expr(),
         classes=rec.subject_classes_expr(),
         doi=rec.doi_expr(),
     )
-    features = per.join(latest_citation_counts(responses), "doi", "left").select(
-        "id", "year", "public_date", F.lit(source_weight).alias("source"),
+    return per.join(latest_citation_counts(responses), "doi", "left").select(
+        "archive", "name", "id", "year", "public_date", F.lit(source_weight).alias("source"),
         F.col("co_authorship").cast("int"), F.col("citation_count").cast("int"),
-        F.col("ref_count").cast("int"), "classes",
+        F.col("ref_count").cast("int"), "classes", F.col("outcome").alias("status"),
     )
-    rejects = (parsed.where(F.col("outcome").isin("invalid_json", "no_envelope", "bad_seq"))
-               .select("archive", "name", "id", F.col("outcome").alias("reason"))
-               .dropDuplicates(rec.MEMBER_KEY))
+
+
+FEATURE_COLUMNS = ("id", "year", "public_date", "source", "co_authorship", "citation_count", "ref_count", "classes")
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted features and the rejects (member key and reason) of a checked table."""
+    features = checked.where(F.col("status") == "ok").select(*FEATURE_COLUMNS)
+    rejects = checked.where(F.col("status") != "ok").select("archive", "name", "id", F.col("status").alias("reason"))
     return features, rejects
 
 
+def record_features(members: DataFrame, responses: DataFrame,
+                    source_weight: float = config.RECORD_SOURCE_WEIGHT) -> tuple[DataFrame, DataFrame]:
+    """The seven-column feature table of accepted records, and the rejects.
+
+    Both come from :func:`checked_record_features`; store that table once
+    when both are needed, so the records are parsed a single time.
+    """
+    return split_checked(checked_record_features(members, responses, source_weight))
+
+
 def scoring_input(features: DataFrame) -> DataFrame:
     """Record features in the typed scoring form; no SUBJABBR code gives ``['']``."""
     return features.withColumn("classes", empty_as_blank_class("classes"))

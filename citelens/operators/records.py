@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelens import config
 from citelens.functions import variant as V
-from citelens.sources.archives import decode_columns, is_junk, record_id
+from citelens.sources.archives import decode_columns, is_junk, record_id, usable_members
 
 ENVELOPE = "abstracts-retrieval-response"
 HEAD = ("item", "bibrecord", "head")
 TAIL = ("item", "bibrecord", "tail")
 ITEM_INFO = ("item", "bibrecord", "item-info")
 MEMBER_KEY = ["archive", "name"]
+# Outcomes of members that are JSON objects under the envelope.
+ENVELOPED = ("ok", "bad_seq")
 # Defaults of absent text fields, as the record readers have always shown them.
 NO_TITLE = "Title Not Available"
 NO_PUBLICATION_NAME = "Publication Name Not Available"
@@ -58,7 +61,7 @@ def parse_members(files: DataFrame) -> DataFrame:
     _, text = decode_columns()
     junk = is_junk("name")
     empty = F.octet_length("content") == 0
-    staged = files.select(
+    staged = config.spread_for_cpu(files).select(
         "archive", "name", "year", record_id("name").alias("id"),
         junk.alias("_junk"), empty.alias("_empty"),
         F.try_parse_json(F.when(~junk & ~empty, text)).alias("_v"),
@@ -82,14 +85,28 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 
 def enveloped(files: DataFrame) -> DataFrame:
-    """Members that are JSON objects under the envelope (copies kept)."""
-    return parse_members(files).where(F.col("outcome").isin("ok", "bad_seq"))
+    """Non-junk, non-empty members with their outcome and parsed envelope.
 
+    Copies and members that are not records are removed by the extractors
+    after projecting (see :func:`_per_record`); filtering on the outcome
+    here would be pushed below the parse and evaluate it more than once.
+    """
+    return parse_members(usable_members(files))
+
+
+def _per_record(records: DataFrame, keep: tuple[str, ...] = (), only_enveloped: bool = True,
+                **cols: str) -> DataFrame:
+    """Project SQL expressions per member, drop copies, keep records.
 
-def _per_record(records: DataFrame, keep: tuple[str, ...] = (), **cols: str) -> DataFrame:
-    """Project SQL expressions per record and drop copies of a member."""
+    The outcome filter sits above the de-duplicating aggregate, so the
+    optimizer cannot push it under the parse, which then runs once.
+    """
     exprs = [F.expr(e).alias(k) for k, e in cols.items()]
-    return records.select(*MEMBER_KEY, "id", *keep, *exprs).dropDuplicates(MEMBER_KEY)
+    extra = [c for c in ("outcome",) if c not in keep]
+    per = records.select(*MEMBER_KEY, "id", *extra, *keep, *exprs).dropDuplicates(MEMBER_KEY)
+    if only_enveloped:
+        per = per.where(F.col("outcome").isin(*ENVELOPED))
+    return per.drop(*extra)
 
 
 def _rows(records: DataFrame, array_expr: str, *columns: str) -> DataFrame:
@@ -391,11 +408,16 @@ def affiliation_stats(records: DataFrame) -> DataFrame:
 
 # Profiles over all records.
 
-def distinct_authors_by_class_year(records: DataFrame, relative_error: float = 0.005) -> DataFrame:
+# Log2 of the author sketch width: relative standard error about 0.8%.
+AUTHOR_SKETCH_LG_K = 14
+
+
+def distinct_authors_by_class_year(records: DataFrame, lg_k: int = AUTHOR_SKETCH_LG_K) -> DataFrame:
     """Approximate distinct author ids per (class, publication year).
 
-    HyperLogLog sketches are merged map-side, and copies of a member add
+    Mergeable HyperLogLog sketches are built map-side, and copies of a member add
     nothing to a distinct count, so no de-duplication pass is needed.
+    Members that are not records have no envelope and hence no classes.
     """
     a, x = V.fresh("a"), V.fresh("u")
     auids = (f"filter(transform({all_authors()}, {a} -> {V.text(a, '@auid', default=None)}), "
@@ -407,10 +429,10 @@ def distinct_authors_by_class_year(records: DataFrame, relative_error: float = 0
     )
     return (per.select("class_code", "year", F.explode("_auids").alias("auid"))
             .groupBy("class_code", "year")
-            .agg(F.approx_count_distinct("auid", relative_error).cast("double").alias("distinct_authors")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("auid", lg_k)).cast("double").alias("distinct_authors")))
 
 
-def normalized_documents(records: DataFrame) -> DataFrame:
+def normalized_documents(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The seven-section document of every record.
 
     Sections: affiliations (tree and statistics), head (authors,
@@ -449,9 +471,11 @@ def normalized_documents(records: DataFrame) -> DataFrame:
     links = _indexed(V.as_list(V.get(R, "coredata", "link")), {
         "rel": V.text(ln, "@rel"), "href": V.text(ln, "@href")}, ln)
     created = (*ITEM_INFO, "history", "date-created")
-    staged = records.select(*MEMBER_KEY, "id", "year", R, F.expr(affiliation_entries_expr()).alias("_entries"))
+    extra = () if "outcome" in keep else ("outcome",)
+    staged = records.select(*MEMBER_KEY, "id", "year", *extra, *keep, R,
+                            F.expr(affiliation_entries_expr()).alias("_entries"))
     doc = staged.select(
-        *MEMBER_KEY, "id", "year",
+        *MEMBER_KEY, "id", "year", *extra, *keep,
         F.struct(F.expr(affiliation_tree_expr()).alias("tree"), F.expr(affiliation_stats_expr()).alias("stats"))
         .alias("affiliations"),
         F.struct(
@@ -483,4 +507,6 @@ def normalized_documents(records: DataFrame) -> DataFrame:
         F.expr(keywords_expr()).alias("keywords"),
         F.expr(subject_areas_expr()).alias("subject_areas"),
     )
-    return doc.dropDuplicates(MEMBER_KEY)
+    doc = doc.dropDuplicates(MEMBER_KEY) if "outcome" in keep else (
+        doc.dropDuplicates(MEMBER_KEY).where(F.col("outcome").isin(*ENVELOPED)).drop("outcome"))
+    return doc

@@ -52,24 +52,34 @@ def parse_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven-section documents of every record, with a rejects table."""
+    """Seven-section documents of every record, with a rejects table.
+
+    Documents and rejects come from one parse and one write, partitioned by
+    status (``ok``, ``bad_seq`` documents; ``invalid_json``,
+    ``no_envelope`` rejects).
+    """
     area = config.work_area(spark, "ingest_records")
-    parsed = records.parse_members(_members(spark, folder))
-    (parsed.where(~F.col("outcome").isin("ok", "bad_seq", "junk", "empty"))
-        .select("archive", "name", "id", F.col("outcome").alias("reason")).dropDuplicates(records.MEMBER_KEY)
-        .write.parquet(f"{area}/rejects"))
-    docs = records.normalized_documents(parsed.where(F.col("outcome").isin("ok", "bad_seq")))
-    docs.write.partitionBy("year").parquet(f"{area}/documents")
-    return spark.read.parquet(f"{area}/documents")
+    docs = records.normalized_documents(records.enveloped(_members(spark, folder)), keep=("outcome",))
+    docs = docs.withColumnRenamed("outcome", "status")
+    docs.write.partitionBy("status").parquet(f"{area}/checked")
+    stored = spark.read.parquet(f"{area}/checked")
+    return stored.where(F.col("status").isin("ok", "bad_seq"))
+
+
+def _stored_features(spark: SparkSession, folder: str, area: str) -> tuple[DataFrame, DataFrame]:
+    checked = citations.checked_record_features(_members(spark, folder), _responses(spark, folder))
+    checked.write.partitionBy("status").parquet(f"{area}/checked")
+    return citations.split_checked(spark.read.parquet(f"{area}/checked"))
 
 
 def record_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table of accepted records; rejects stored with their reason."""
-    area = config.work_area(spark, "record_features")
-    features, rejects = citations.record_features(_members(spark, folder), _responses(spark, folder))
-    features.write.parquet(f"{area}/features")
-    rejects.write.parquet(f"{area}/rejects")
-    return spark.read.parquet(f"{area}/features")
+    """Feature table of accepted records; rejects stored with their reason.
+
+    One parse and one write: the checked table is partitioned by status, so
+    ``status=ok`` is the feature table and the other folders the rejects.
+    """
+    features, _ = _stored_features(spark, folder, config.work_area(spark, "record_features"))
+    return features
 
 
 def records_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +89,8 @@ def records_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     written partitioned by archive year, one folder per yearly result.
     """
     area = config.work_area(spark, "records_to_quarterly")
-    features, rejects = citations.record_features(_members(spark, folder), _responses(spark, folder))
-    features.write.parquet(f"{area}/features")
-    rejects.write.parquet(f"{area}/rejects")
-    stored = citations.scoring_input(spark.read.parquet(f"{area}/features")).withColumnRenamed("year", "archive_year")
+    features, _ = _stored_features(spark, folder, area)
+    stored = citations.scoring_input(features).withColumnRenamed("year", "archive_year")
     scored = score_papers(stored, scope=["archive_year"])
     totals = scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(scored)), scope=["archive_year"])
     totals.repartition("archive_year").write.partitionBy("archive_year").parquet(f"{area}/totals")

@@ -89,7 +89,7 @@ def stream_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     area = config.work_area(spark, "stream_class_counts")
-    return runs.count_classes(spark, message_topics(folder), f"{area}/counts", f"{area}/checkpoint")
+    return runs.count_classes(spark, message_topics(folder), f"{area}/versions", f"{area}/checkpoint")
 
 
 def approx_distinct_papers_job(spark: SparkSession, folder: str) -> DataFrame:

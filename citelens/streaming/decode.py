@@ -101,13 +101,18 @@ def raw_features(messages: DataFrame) -> DataFrame:
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that carry no feature, with ``null_value``, ``invalid_json`` or ``no_feature``."""
+    """Messages that carry no feature, with ``null_value``, ``invalid_json`` or ``no_feature``.
+
+    The reason is produced by a generator, so the filter on it stays above
+    the parse instead of being pushed under it (which would parse again).
+    """
     p = parsed(messages)
     n_items = F.size(F.expr(_items_expr()))
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("_v").isNull(), "invalid_json")
               .when(n_items == 0, "no_feature"))
-    return p.select(*POSITION, reason.alias("reason")).where(F.col("reason").isNotNull())
+    judged = p.select(*POSITION, F.inline(F.array(F.struct(reason.alias("reason")))))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def latest_per_paper(features: DataFrame, columns: tuple[str, ...] = TYPED_COLUMNS[1:]) -> DataFrame:

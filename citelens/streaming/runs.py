@@ -8,21 +8,13 @@ a batch retried after a lost executor or driver never doubles rows.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citelens.sources.messages import Topics, stream_messages
 from citelens.streaming import decode
 
-DELTA_SCHEMA = "class_code string, delta long"
-VERSION_STATE_SCHEMA = "ts long, partition int, offset long, pos int, classes string"
-
 
 def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch folders of an idempotently written table (empty if none yet)."""
@@ -72,77 +64,67 @@ def latest_stored_features(spark: SparkSession, table: str) -> DataFrame:
     return decode.latest_per_paper(stored_features(spark, table))
 
 
-def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Class count changes of one paper when a newer message replaces its version.
-
-    Input chunks are folded one at a time, so a paper with very many
-    messages is never held in memory at once.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["ts", "partition", "offset", "pos"]).iloc[-1]
-        cand = (int(top["ts"]), int(top["partition"]), int(top["offset"]), int(top["pos"]), top["classes"])
-        if best is None or cand[:4] > best[:4]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best[:4] <= tuple(old[:4]):
-        return
-    state.update(best)
-    before = set(json.loads(old[4]) or []) if old is not None and old[4] else set()
-    after = set(json.loads(best[4]) or []) if best[4] else set()
-    changes = [(c, -1) for c in before - after] + [(c, 1) for c in after - before]
-    if changes:
-        yield pd.DataFrame(changes, columns=["class_code", "delta"])
-
-
-def count_classes(spark: SparkSession, topics: Topics, log: str, checkpoint: str,
+def count_classes(spark: SparkSession, topics: Topics, versions: str, checkpoint: str,
                   trigger: dict | None = None) -> DataFrame:
     """Running count of distinct papers per class, each paper in its latest classes.
 
-    Per-paper state (the latest message's position and classes) lives in
-    the streaming state store; each trigger emits only count changes,
-    which are combined per class and stored per batch.
+    The latest version of every paper (position of its newest message and
+    its classes) is running state of a streaming aggregation in the state
+    store.  Each trigger writes only the papers whose version changed to
+    ``versions`` (one folder per batch, replaced on replay); the counts are
+    an aggregate over the newest stored version of each paper.  Everything
+    runs in the JVM, and the aggregation is combined map-side, so a paper
+    sent very often is reduced before the shuffle.
     """
     items = decode.decoded_with_time(stream_messages(spark, topics)).where(F.col("id").isNotNull())
-    versions = items.select(
-        "id", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "pos",
-        F.to_json(F.array_distinct("classes")).alias("classes"),
-    )
-    deltas = versions.groupBy("id").applyInPandasWithState(
-        _track_versions, DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    order = F.struct("timestamp", "partition", "offset", "pos")
+    latest = items.groupBy("id").agg(
+        F.max(order).alias("version"),
+        F.max_by(F.array_distinct("classes"), order).alias("classes"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("class_code").agg(F.sum("delta").alias("delta"))
-         .write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
+    return class_counts_of_versions(spark, versions)
+
+
+VERSION_SCHEMA = ("id string, version struct<timestamp: timestamp, partition: int, offset: bigint, pos: int>, "
+                  "classes array<string>, batch_id bigint")
+
+
+def class_counts_of_versions(spark: SparkSession, versions: str) -> DataFrame:
+    """Distinct papers per class over the newest stored version of each paper."""
+    stored = _read_batches(spark, versions, VERSION_SCHEMA)
+    newest = stored.groupBy("id").agg(F.max_by("classes", "version").alias("classes"))
+    return (newest.select(F.explode("classes").alias("class_code"))
+            .groupBy("class_code").agg(F.count(F.lit(1)).alias("paper_count")))
+
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
-    counts = _read_batches(spark, log, "class_code string, delta long, batch_id long")
-    return (counts.groupBy("class_code").agg(F.sum("delta").alias("paper_count"))
-            .where(F.col("paper_count") > 0))
+# Log2 of the sketch width: relative standard error about 1.04 / 2**(k/2), 0.4% at 16.
+PAPER_SKETCH_LG_K = 16
 
 
 def approx_papers_per_topic(spark: SparkSession, topics: Topics, table: str, checkpoint: str,
-                            relative_error: float = 0.005, trigger: dict | None = None) -> DataFrame:
+                            lg_k: int = PAPER_SKETCH_LG_K, trigger: dict | None = None) -> DataFrame:
     """Continuously maintained estimate of distinct papers per topic.
 
-    The state is one HyperLogLog sketch per topic, so it stays small however
-    many messages arrive; each trigger rewrites the small result table.
+    The state is one mergeable HyperLogLog sketch per topic (a single binary
+    buffer), so it stays small however many messages arrive; each trigger
+    rewrites the small result table of sketches and estimates.
     """
     items = decode.feature_items(stream_messages(spark, topics))
     ids = items.select("topic", F.expr(decode.V.text("o", "id", default=None)).alias("id"))
-    estimate = ids.groupBy("topic").agg(F.approx_count_distinct("id", relative_error).cast("double")
-                                        .alias("distinct_papers"))
+    sketches = ids.groupBy("topic").agg(F.hll_sketch_agg("id", lg_k).alias("sketch"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.select("topic", "sketch", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_papers")) \
+            .write.mode("overwrite").parquet(table)
 
-    _run(estimate.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
-    return _read_batches(spark, table, "topic string, distinct_papers double").where(F.col("distinct_papers") > 0)
+    _run(sketches.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
+    estimates = _read_batches(spark, table, "topic string, sketch binary, distinct_papers double")
+    return estimates.where(F.col("distinct_papers") > 0).select("topic", "distinct_papers")
 
 
 def tail_messages(spark: SparkSession, topics: Topics, out: str, checkpoint: str,

@@ -78,10 +78,10 @@ def test_incremental_drain_equals_batch(spark, scratch):
 def test_class_counts_survive_restart(spark, scratch):
     topics = Topics(path=f"{scratch}/topics")
     _write(spark, first_batch(), f"{scratch}/topics")
-    first = {tuple(r) for r in runs.count_classes(spark, topics, f"{scratch}/log", f"{scratch}/ck").collect()}
+    first = {tuple(r) for r in runs.count_classes(spark, topics, f"{scratch}/versions", f"{scratch}/ck").collect()}
     assert first == {("MEDI", 2), ("PHYS", 1), ("", 1), ("BIOC", 1)}
     _write(spark, second_batch(), f"{scratch}/topics")
-    second = {tuple(r) for r in runs.count_classes(spark, topics, f"{scratch}/log", f"{scratch}/ck").collect()}
+    second = {tuple(r) for r in runs.count_classes(spark, topics, f"{scratch}/versions", f"{scratch}/ck").collect()}
     # p1 moved from MEDI and PHYS to PHYS only; the late p2 message loses.
     assert second == {("MEDI", 1), ("PHYS", 1), ("", 1), ("BIOC", 1)}
 
