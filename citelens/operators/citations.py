@@ -19,18 +19,24 @@ from citelens.operators import records as rec
 COUNT_PATH = V.path("search-results", "entry", 0, "citedby-count")
 
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """Status-200 responses whose body holds an integer count (text or number)."""
+def response_counts(responses: DataFrame) -> DataFrame:
+    """``doi, fetched_at, citation_count`` of status-200 responses (count NULL when unusable)."""
     count_text = F.expr(f"try_variant_get(try_parse_json(body), '{COUNT_PATH}', 'string')")
-    return (responses.where(F.col("status") == 200)
-            .select("doi", "fetched_at", digits_int(count_text, trim=False).alias("citation_count"))
-            .where(F.col("citation_count").isNotNull()))
+    # The text is its own column: used twice below, it stays one evaluation.
+    texts = responses.where(F.col("status") == 200).select("doi", "fetched_at", count_text.alias("_count"))
+    return texts.select("doi", "fetched_at", digits_int("_count", trim=False).alias("citation_count"))
 
 
 def latest_citation_counts(responses: DataFrame) -> DataFrame:
-    """One count per DOI: the latest usable answer, the larger count on a tie."""
-    latest = F.max(F.struct("fetched_at", "citation_count"))
-    return usable_responses(responses).groupBy("doi").agg(latest.citation_count.alias("citation_count"))
+    """One count per DOI: the latest usable answer, the larger count on a tie.
+
+    Unusable answers are skipped inside the aggregate (``max`` ignores
+    NULLs) rather than filtered before it, so each body is parsed once.
+    """
+    counts = response_counts(responses)
+    usable = F.when(F.col("citation_count").isNotNull(), F.struct("fetched_at", "citation_count"))
+    best = counts.groupBy("doi").agg(F.max(usable).alias("_best"))
+    return best.where(F.col("_best").isNotNull()).select("doi", F.col("_best.citation_count").alias("citation_count"))
 
 
 def attach_citations(records: DataFrame, responses: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def attach_citations(records: DataFrame, responses: DataFrame) -> DataFrame:
 def pending_citation_lookups(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct record DOIs that have no usable answer yet."""
     dois = rec._per_record(records, doi=rec.doi_expr()).where(F.col("doi").isNotNull()).select("doi").distinct()
-    answered = usable_responses(responses).select("doi").distinct()
+    answered = latest_citation_counts(responses).select("doi")
     return dois.join(answered, "doi", "left_anti")
 
 

@@ -422,12 +422,14 @@ def distinct_authors_by_class_year(records: DataFrame, lg_k: int = AUTHOR_SKETCH
     a, x = V.fresh("a"), V.fresh("u")
     auids = (f"filter(transform({all_authors()}, {a} -> {V.text(a, '@auid', default=None)}), "
              f"{x} -> {x} IS NOT NULL AND {x} != '')")
+    # Outer explodes with a filter on the generated columns: an inner explode
+    # lets the optimizer infer a non-empty filter below the parse and parse twice.
     per = records.select(
-        F.explode(F.expr(subject_classes_expr())).alias("class_code"),
+        F.explode_outer(F.expr(subject_classes_expr())).alias("class_code"),
         F.expr(f"try_cast({_pubdate('year')} AS INT)").alias("year"),
         F.expr(auids).alias("_auids"),
-    )
-    return (per.select("class_code", "year", F.explode("_auids").alias("auid"))
+    ).where(F.col("class_code").isNotNull())
+    return (per.select("class_code", "year", F.explode_outer("_auids").alias("auid")).where(F.col("auid").isNotNull())
             .groupBy("class_code", "year")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("auid", lg_k)).cast("double").alias("distinct_authors")))
 
