@@ -102,3 +102,25 @@ def record_features(members: DataFrame, responses: DataFrame,
 def scoring_input(features: DataFrame) -> DataFrame:
     """Record features in the typed scoring form; no SUBJABBR code gives ``['']``."""
     return features.withColumn("classes", empty_as_blank_class("classes"))
+
+
+def ingest_profile(members: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per archive year: members by outcome, and records with a DOI and with a citation count.
+
+    One row per archive year, for watching junk, broken files and lookup
+    coverage across runs.  Copies of a member count once.
+    """
+    outcomes = rec.parse_members(members)
+    per = rec._per_record(outcomes, keep=("year", "outcome"), only_enveloped=False, doi=rec.doi_expr())
+    joined = per.join(latest_citation_counts(responses), "doi", "left")
+    is_record = F.col("outcome").isin(*rec.ENVELOPED)
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return joined.groupBy("year").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[n(F.col("outcome") == o).alias(o) for o in ("junk", "empty", "invalid_json", "no_envelope", "bad_seq", "ok")],
+        n(is_record & F.col("doi").isNotNull()).alias("with_doi"),
+        n(is_record & F.col("citation_count").isNotNull()).alias("with_citation_count"),
+    )

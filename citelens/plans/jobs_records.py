@@ -38,15 +38,16 @@ def decode_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 def parse_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every member; accepted records and rejects are stored apart.
 
-    The parsed envelope is written as a VARIANT column, so later jobs can
-    read records without decoding and parsing them again.
+    The parsed envelope is written once as a VARIANT column, partitioned by
+    outcome: the ``ok`` and ``bad_seq`` folders are the record table later
+    jobs read without decoding and parsing again.  The rejects (member key
+    and reason) are a separate small table.
     """
     area = config.work_area(spark, "parse_records")
     parsed = records.parse_members(_members(spark, folder)).dropDuplicates(records.MEMBER_KEY)
     parsed.write.partitionBy("outcome").parquet(f"{area}/members")
     stored = spark.read.parquet(f"{area}/members")
-    stored.where(F.col("outcome").isin("ok", "bad_seq")).write.parquet(f"{area}/records")
-    (stored.where(~F.col("outcome").isin("ok", "bad_seq")).select("archive", "name", "id", "outcome")
+    (stored.where(~F.col("outcome").isin(*records.ENVELOPED)).select("archive", "name", "id", "outcome")
         .write.parquet(f"{area}/rejects"))
     return stored.select("archive", "name", "id", "outcome")
 
@@ -183,3 +184,8 @@ def affiliation_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_authors_job(spark: SparkSession, folder: str) -> DataFrame:
     return records.distinct_authors_by_class_year(_records(spark, folder))
+
+
+def ingest_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive year: members by outcome and citation lookup coverage."""
+    return citations.ingest_profile(_members(spark, folder), _responses(spark, folder))

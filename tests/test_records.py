@@ -193,3 +193,12 @@ def test_read_archives_round_trip(spark, scratch):
         f.write(buf.getvalue())
     got = archives.read_archives(spark, scratch, years=range(2018, 2024)).collect()
     assert sorted((r.year, r.name, bytes(r.content)) for r in got) == sorted((2018, n, d) for n, d in rows)
+
+
+def test_ingest_profile(spark):
+    responses = spark.createDataFrame(
+        [("10.5555/x.1", 200, '{"search-results": {"entry": [{"citedby-count": "4"}]}}')],
+        "doi string, status int, body string").selectExpr("doi", "status", "current_timestamp() fetched_at", "body")
+    (row,) = citations.ingest_profile(sample_members(spark), responses).collect()
+    assert row.asDict() == {"year": 2019, "members": 9, "junk": 2, "empty": 1, "invalid_json": 1, "no_envelope": 1,
+                            "bad_seq": 1, "ok": 3, "with_doi": 3, "with_citation_count": 3}
