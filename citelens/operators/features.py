@@ -44,10 +44,10 @@ def typed_features(raw: DataFrame) -> DataFrame:
 def dedup_papers(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per paper.  Repeated ids are copies, so any row may stay.
 
-    Planned as a hash aggregate with a map-side partial step, so a paper
+    Planned as an aggregate with a map-side partial step, so a paper
     repeated very often is collapsed before the shuffle.
     """
-    return df.dropDuplicates([key])
+    return config.spread_for_cpu(df).dropDuplicates([key])
 
 
 def clean_features(raw: DataFrame) -> DataFrame:

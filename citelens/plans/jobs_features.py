@@ -103,7 +103,11 @@ def feature_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     Scores and totals as the main job, then a dense 2018-2023 series per
     class with the last known score carried forward and running totals.
     """
-    totals = scoring.score_quarterly(_features(spark, folder))
+    area = config.work_area(spark, "feature_trends")
+    # The totals are stored first: the grid and the cells both read them, and
+    # the scoring plan then runs once.
+    scoring.score_quarterly(_features(spark, folder)).write.parquet(f"{area}/totals")
+    totals = spark.read.parquet(f"{area}/totals")
     as_series = totals.select(F.lit("features").alias("series"), *scoring.TOTALS_COLUMNS)
     filled = trends.forward_fill_scores(as_series, trends.quarter_grid(spark))
     return filled.select("class_code", "year", "quarter", "total_score", "paper_count", "cumulative_total_score")
