@@ -73,10 +73,14 @@ def listing_requests(spark: SparkSession, subjects: Sequence[str] = REQUESTED_SU
     return spark.createDataFrame([(s, y) for s in subjects for y in years], "subject string, year int")
 
 
+def pending_work(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``wanted`` with no row of ``done`` on ``keys``: the work left for a rerun."""
+    return wanted.join(done.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def pending_listings(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests without a successful fetch, so a rerun fetches only those."""
-    done = pg.listing_pages(pages).select("subject", "year").distinct()
-    return requests.join(done, ["subject", "year"], "left_anti")
+    return pending_work(requests, pg.listing_pages(pages), ["subject", "year"])
 
 
 def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
@@ -98,7 +102,8 @@ def attach_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
-                             source_weight: float = config.ARTICLE_SOURCE_WEIGHT) -> DataFrame:
+                             source_weight: float = config.ARTICLE_SOURCE_WEIGHT,
+                             missing_counts: tuple[int, int] | None = None) -> DataFrame:
     """Feature columns of every listed card, with its ``status``.
 
     ``status`` is ``ok`` for a card whose latest page is usable, else the
@@ -106,6 +111,11 @@ def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFr
     article page is parsed once (``details``); cards are paired with their
     latest page and the small per-page counts are joined back, so page
     bodies are never shuffled.
+
+    A missing references or further-reading section counts 0;
+    ``missing_counts=(references, citations)`` gives those counts instead,
+    e.g. ``(28, 33)``, the lengths of the placeholder texts older feature
+    files were measured from.
     """
     paired = cards.select(F.col("fetch_id").alias("listing_fetch_id"), "pos", "link", "subject", "year").join(
         latest_fetch_per_url(pages).withColumnRenamed("url", "link"), "link", "left")
@@ -116,8 +126,14 @@ def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFr
         F.size("authors").alias("co_authorship"),
         F.size("cited_by").alias("citation_count"),
         F.size("references").alias("ref_count"),
+        "has_references", "has_cited_by",
     )
-    joined = paired.join(facts, "article_fetch_id", "left")
+    if missing_counts is not None:
+        refs, cites = missing_counts
+        facts = (facts.withColumn("ref_count", F.when(F.col("has_references"), F.col("ref_count")).otherwise(refs))
+                 .withColumn("citation_count",
+                             F.when(F.col("has_cited_by"), F.col("citation_count")).otherwise(cites)))
+    joined = paired.join(facts.drop("has_references", "has_cited_by"), "article_fetch_id", "left")
     status = (F.when(F.col("article_fetch_id").isNull() | F.col("n_headers").isNull(), "no_page")
               .when(F.col("n_headers") < 2, "one_header")
               .when(F.col("public_date").isNull(), "no_date")

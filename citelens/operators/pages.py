@@ -88,6 +88,8 @@ DETAIL_SCHEMA = T.StructType([
     T.StructField("recommendations", T.ArrayType(RECOMMENDATION)),
     T.StructField("published_datetime", T.StringType()),
     T.StructField("cited_by", T.ArrayType(CITING_WORK)),
+    T.StructField("has_references", T.BooleanType()),
+    T.StructField("has_cited_by", T.BooleanType()),
 ])
 CITED_BY_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -175,6 +177,7 @@ def extract_detail(html: str) -> dict:
 
     references = []
     bib = root.find("section", aria_labelledby="Bib1")
+    out["has_references"] = bib is not None
     for pos, item in enumerate([] if bib is None else bib.find_all("li", "c-article-references__item")):
         ref = {"pos": pos, "details": _joined(item.find("p", "c-article-references__text")),
                "article_link": None, "cas_link": None, "scholar_link": None}
@@ -200,6 +203,7 @@ def extract_detail(html: str) -> dict:
 
     citing = []
     further = root.find("div", id="further-reading-section")
+    out["has_cited_by"] = further is not None
     for pos, item in enumerate([] if further is None else further.find_all("li", "c-article-further-reading__item")):
         heading = item.find("h3", "c-article-further-reading__title")
         anchor = None if heading is None else heading.find("a")

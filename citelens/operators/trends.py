@@ -111,22 +111,35 @@ def zero_fill_cumulative(totals: DataFrame, grid: DataFrame) -> DataFrame:
                          null_on_null=False)
 
 
-def merge_series(series: DataFrame, keys: Sequence[str] = ("class_code", "year", "quarter")) -> DataFrame:
+def union_series(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Append two series by column name, keeping duplicates; missing columns are NULL."""
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def merge_series(series: DataFrame, keys: Sequence[str] = ("class_code", "year", "quarter"),
+                 recompute_cumulative: bool = False) -> DataFrame:
     """Stack series and sum score, count and running total per cell.
 
-    NULLs count as 0, so no merged value is NULL.  The summed running totals
-    can fall where one series has no row; that is the merge's meaning.
+    NULLs count as 0, so no merged value is NULL.  By default the series'
+    running totals are summed, which can fall where one series has no row;
+    ``recompute_cumulative`` instead takes the running total of the merged
+    scores per class.
     """
-    return series.groupBy(*keys).agg(
+    merged = series.groupBy(*keys).agg(
         _round(F.coalesce(F.sum("total_score"), F.lit(0.0))).alias("total_score"),
         F.coalesce(F.sum("paper_count"), F.lit(0)).cast("bigint").alias("paper_count"),
         _round(F.coalesce(F.sum("cumulative_total_score"), F.lit(0.0))).alias("cumulative_total_score"),
     )
+    if recompute_cumulative:
+        partition = [k for k in keys if k not in ("year", "quarter")]
+        merged = running_total(merged.drop("cumulative_total_score"), "total_score", "cumulative_total_score",
+                               partition, ("year", "quarter"), null_on_null=False)
+    return merged
 
 
-def merge_trends(totals: DataFrame) -> DataFrame:
+def merge_trends(totals: DataFrame, recompute_cumulative: bool = False) -> DataFrame:
     """Merge every delivered series into one class-by-quarter trend."""
-    return merge_series(cumulative_quarterly(totals))
+    return merge_series(cumulative_quarterly(totals), recompute_cumulative=recompute_cumulative)
 
 
 def yearly_scores(totals: DataFrame, keys: Sequence[str] = ("origin", "class_code")) -> DataFrame:
@@ -194,3 +207,8 @@ def label_periods(df: DataFrame) -> DataFrame:
 def sortable_period(df: DataFrame) -> DataFrame:
     """Add the consecutive quarter number used to order periods."""
     return df.withColumn("period_index", period_index("year", "quarter"))
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n sort, not a full collect)."""
+    return df.orderBy(*order).limit(n)

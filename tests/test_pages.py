@@ -167,3 +167,18 @@ def test_card_arrays_round_trip(spark, scratch):
     assert len(rows) == 12 and rows[0].subject == "cancer" and rows[0].year == 2020
     assert rows[0].title == "Title & 0"
     assert back.where("subject = 'ocean-sciences'").count() == 1
+
+
+def test_missing_section_counts_option(spark):
+    f = fetches(spark)
+    no_sections = ARTICLE.replace('aria-labelledby="Bib1"', 'aria-labelledby="Other"').replace(
+        'id="further-reading-section"', 'id="elsewhere"')
+    rows = page_rows() + [(30, "https://j.example.org/articles/a4", 200, T0, None, None, no_sections)]
+    f = spark.createDataFrame(rows, PAGES)
+    cards = pages.listing_cards(f)
+    plain = articles.checked_article_features(cards, f, pages.article_details(f), spark)
+    legacy = articles.checked_article_features(cards, f, pages.article_details(f), spark, missing_counts=(28, 33))
+    pick = "listing_fetch_id = 1 AND pos = 4"
+    assert tuple(plain.where(pick).select("ref_count", "citation_count").first()) == (0, 0)
+    assert tuple(legacy.where(pick).select("ref_count", "citation_count").first()) == (28, 33)
+    assert tuple(legacy.where("listing_fetch_id = 1 AND pos = 0").select("ref_count", "citation_count").first()) == (2, 1)

@@ -93,3 +93,18 @@ def test_matches_reference_sql(spark, data_root, name):
     }
     op, sql = cases[name]
     assert_same_rows(op().collect(), duckdb_rows(folder, sql))
+
+
+def test_merge_can_recompute_running_totals(spark):
+    rows = [("a", "records", "A", 2020, 1, 1.0, 1), ("a", "records", "A", 2020, 2, 1.0, 1),
+            ("b", "articles", "A", 2020, 1, 5.0, 2)]
+    got = {(r.year, r.quarter): r.cumulative_total_score
+           for r in trends.merge_trends(totals(spark, rows), recompute_cumulative=True).collect()}
+    assert got == {(2020, 1): 6.0, (2020, 2): 7.0}
+
+
+def test_preview_and_union(spark):
+    a = totals(spark, [("s", "records", "B", 2020, 1, 1.0, 1), ("s", "records", "A", 2020, 1, 2.0, 1)])
+    b = a.drop("origin")
+    assert trends.union_series(a, b).count() == 4
+    assert [r.class_code for r in trends.preview(a, 1, ["class_code"]).collect()] == ["A"]
