@@ -93,6 +93,16 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
     return ok.groupBy("url").agg(latest.fetch_id.alias("article_fetch_id"))
 
 
+def latest_parsed_fetch_per_url(details: DataFrame) -> DataFrame:
+    """As :func:`latest_fetch_per_url`, over already parsed article pages.
+
+    The parse stage only sees successful non-empty article fetches and
+    carries their time, so no further scan of the page bodies is needed.
+    """
+    latest = F.max(F.struct("fetched_at", "fetch_id"))
+    return details.groupBy("url").agg(latest.fetch_id.alias("article_fetch_id"))
+
+
 def attach_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards paired with the fetch of their article; cards without one are dropped."""
     latest = latest_fetch_per_url(pages).withColumnRenamed("url", "link")
@@ -101,7 +111,7 @@ def attach_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
+def checked_article_features(cards: DataFrame, details: DataFrame, spark: SparkSession,
                              source_weight: float = config.ARTICLE_SOURCE_WEIGHT,
                              missing_counts: tuple[int, int] | None = None) -> DataFrame:
     """Feature columns of every listed card, with its ``status``.
@@ -118,7 +128,7 @@ def checked_article_features(cards: DataFrame, pages: DataFrame, details: DataFr
     files were measured from.
     """
     paired = cards.select(F.col("fetch_id").alias("listing_fetch_id"), "pos", "link", "subject", "year").join(
-        latest_fetch_per_url(pages).withColumnRenamed("url", "link"), "link", "left")
+        latest_parsed_fetch_per_url(details).withColumnRenamed("url", "link"), "link", "left")
     facts = details.select(
         F.col("fetch_id").alias("article_fetch_id"),
         "n_headers",
@@ -160,14 +170,14 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features, rejects
 
 
-def article_features(cards: DataFrame, pages: DataFrame, details: DataFrame, spark: SparkSession,
+def article_features(cards: DataFrame, details: DataFrame, spark: SparkSession,
                      source_weight: float = config.ARTICLE_SOURCE_WEIGHT) -> tuple[DataFrame, DataFrame]:
     """Feature rows of listed articles with a usable page, and the rejects.
 
     Both come from :func:`checked_article_features`; store that table once
     when both are needed, so the pages are parsed a single time.
     """
-    return split_checked(checked_article_features(cards, pages, details, spark, source_weight))
+    return split_checked(checked_article_features(cards, details, spark, source_weight))
 
 
 def card_array_documents(cards: DataFrame, name_format: str = "data_research_%s_%d.json") -> DataFrame:

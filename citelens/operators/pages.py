@@ -73,6 +73,7 @@ CITING_WORK = T.StructType([
 DETAIL_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
     T.StructField("n_headers", T.IntegerType()),
     T.StructField("title", T.StringType()),
     T.StructField("category", T.StringType()),
@@ -250,7 +251,8 @@ def _cards_stage(limit: int):
 def _details_stage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrow_schema = _arrow(DETAIL_SCHEMA)
     for batch in batches:
-        rows = [{"fetch_id": p["fetch_id"], "url": p["url"], **extract_detail(p["html"])} for p in batch.to_pylist()]
+        rows = [{"fetch_id": p["fetch_id"], "url": p["url"], "fetched_at": p["fetched_at"], **extract_detail(p["html"])}
+                for p in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
 
@@ -288,7 +290,7 @@ def article_details(pages: DataFrame) -> DataFrame:
     Pages with fewer than two headers keep only ``n_headers``; the
     projections below leave them out.
     """
-    found = article_pages(pages).select("fetch_id", "url", "html")
+    found = article_pages(pages).select("fetch_id", "url", "fetched_at", "html")
     return config.spread_for_cpu(found).mapInArrow(_details_stage, DETAIL_SCHEMA)
 
 

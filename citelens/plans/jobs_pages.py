@@ -82,7 +82,7 @@ def attach_details_job(spark: SparkSession, folder: str) -> DataFrame:
 def _article_features(spark: SparkSession, folder: str, area: str) -> DataFrame:
     """Article features stored under ``area`` (rejects beside them), read back."""
     p = _pages(spark, folder)
-    checked = articles.checked_article_features(pages.listing_cards(p), p, pages.article_details(p), spark)
+    checked = articles.checked_article_features(pages.listing_cards(p), pages.article_details(p), spark)
     checked.write.partitionBy("status").parquet(f"{area}/checked")
     features, _ = articles.split_checked(spark.read.parquet(f"{area}/checked"))
     return features

@@ -136,7 +136,7 @@ def test_subjects_pending_and_pairing(spark):
 
 def test_article_features_and_ids(spark):
     f = fetches(spark)
-    feats, rejects = articles.article_features(pages.listing_cards(f), f, pages.article_details(f), spark)
+    feats, rejects = articles.article_features(pages.listing_cards(f), pages.article_details(f), spark)
     rows = {(r.listing_fetch_id, r.pos): r for r in feats.collect()}
     assert set(rows) == {(1, 0), (2, 0), (4, 0)}
     assert rows[(4, 0)].class_code == "UNKNOWN"
@@ -176,8 +176,8 @@ def test_missing_section_counts_option(spark):
     rows = page_rows() + [(30, "https://j.example.org/articles/a4", 200, T0, None, None, no_sections)]
     f = spark.createDataFrame(rows, PAGES)
     cards = pages.listing_cards(f)
-    plain = articles.checked_article_features(cards, f, pages.article_details(f), spark)
-    legacy = articles.checked_article_features(cards, f, pages.article_details(f), spark, missing_counts=(28, 33))
+    plain = articles.checked_article_features(cards, pages.article_details(f), spark)
+    legacy = articles.checked_article_features(cards, pages.article_details(f), spark, missing_counts=(28, 33))
     pick = "listing_fetch_id = 1 AND pos = 4"
     assert tuple(plain.where(pick).select("ref_count", "citation_count").first()) == (0, 0)
     assert tuple(legacy.where(pick).select("ref_count", "citation_count").first()) == (28, 33)
