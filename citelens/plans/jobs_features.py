@@ -32,12 +32,14 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 def score_quarterly_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Quarterly class totals of delivered feature CSVs, written as one CSV.
 
-    Reads every feature CSV under ``input_path`` with an all-text schema (an
-    absent path simply gives no totals), scores each paper against the
-    maxima over all papers, replaces the totals CSV at ``output_path`` and
-    returns it read back.
+    Reads every feature CSV under ``input_path`` with an all-text schema,
+    scores each paper against the maxima over all papers, replaces the
+    totals CSV at ``output_path`` and returns it read back.  An absent or
+    empty input writes nothing and gives no rows.
     """
     raw = csv_io.read_feature_csv(spark, input_path)
+    if raw.isEmpty():
+        return spark.createDataFrame([], csv_io.TOTALS_SCHEMA)
     csv_io.write_totals_csv(scoring.score_quarterly(raw), output_path)
     return csv_io.read_totals_csv(spark, output_path)
 

@@ -133,3 +133,12 @@ def test_export_writes_consumer_format(spark, scratch):
     assert back["1"] == ("1", "01/02/2020", "1.0", "3", "4", "20", "['A', 'B']")
     assert back["2"] == ("2", None, "1.5", None, None, "5", "['']")
     assert not csv_io.write_feature_csv(clean.where("false"), f"{scratch}/empty")
+
+
+def test_score_job_on_missing_input_writes_nothing(spark, scratch):
+    import os
+
+    from citelens.plans import jobs_features
+
+    out = jobs_features.score_quarterly_files(spark, f"{scratch}/absent", f"{scratch}/totals")
+    assert out.count() == 0 and not os.path.exists(f"{scratch}/totals")
