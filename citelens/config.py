@@ -55,7 +55,9 @@ def spread_for_cpu(df):
     as it is (no shuffle); a small input stored in few files would
     otherwise parse in a handful of tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -214,3 +214,28 @@ def read_card_arrays(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("file", name, 2).try_cast("int").alias("year"),
         "_card.*",
     )
+
+
+def listing_profile(pages: DataFrame, cards: DataFrame, details: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per listing subject and year: fetches, cards, usable cards and rejects by reason.
+
+    Shows where the page job loses articles (failed listing fetches,
+    listed articles never fetched, pages with one header or no date).
+    """
+    listing = pages.where(F.col("subject").isNotNull())
+    ok = (F.col("status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
+    fetches = listing.groupBy("subject", "year").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum(F.when(ok, 1).otherwise(0)).cast("bigint").alias("ok_fetches"),
+    )
+    checked = checked_article_features(cards, details, spark)
+
+    def n(status: str):
+        return F.sum(F.when(F.col("status") == status, 1).otherwise(0)).cast("bigint").alias(status)
+
+    per = checked.groupBy("subject", "year").agg(
+        F.count(F.lit(1)).alias("cards"), n("ok"), n("no_page"), n("one_header"), n("no_date"))
+    joined = fetches.join(per, ["subject", "year"], "left")
+    counts = ["cards", "ok", "no_page", "one_header", "no_date"]
+    return joined.select("subject", "year", "fetches", "ok_fetches",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelens import config
+
 
 def consecutive_ranks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank`` = 1, 2, ... following ``order`` (which must be a total order).
@@ -17,6 +19,7 @@ def consecutive_ranks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame
     task.  The sorted, tagged rows are checkpointed first, so a retried task
     cannot shift positions between the two uses.
     """
+    config.checkpoint_root(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -129,3 +129,9 @@ def write_card_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = "title string, link string, authors array<string>, publication_date string, subject string, year int"
     return spark.read.schema(schema).json(f"{area}/cards").select(
         "subject", "year", "title", "link", "authors", "publication_date")
+
+
+def listing_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing subject and year: fetches, cards, usable cards and rejects."""
+    p = _pages(spark, folder)
+    return articles.listing_profile(p, pages.listing_cards(p), pages.article_details(p), spark)

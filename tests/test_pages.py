@@ -182,3 +182,12 @@ def test_missing_section_counts_option(spark):
     assert tuple(plain.where(pick).select("ref_count", "citation_count").first()) == (0, 0)
     assert tuple(legacy.where(pick).select("ref_count", "citation_count").first()) == (28, 33)
     assert tuple(legacy.where("listing_fetch_id = 1 AND pos = 0").select("ref_count", "citation_count").first()) == (2, 1)
+
+
+def test_listing_profile(spark):
+    f = fetches(spark)
+    got = {(r.subject, r.year): tuple(r)[2:]
+           for r in articles.listing_profile(f, pages.listing_cards(f), pages.article_details(f), spark).collect()}
+    # cancer 2020: two fetches of one search, 10 + 2 cards; only cards 0 of each have a usable page.
+    assert got[("cancer", 2020)][:3] == (2, 2, 12) and got[("cancer", 2020)][3] == 2
+    assert got[("biophysics", 2019)] == (1, 0, 0, 0, 0, 0, 0)
