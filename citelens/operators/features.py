@@ -82,13 +82,16 @@ def metric_maxima(features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def attach_maxima(features: DataFrame, maxima: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Put the maxima of each row's scope on the row.
 
-    The global maxima are a single row and are broadcast.  Scoped maxima
-    have one row per scope value and are joined on the scope, leaving the
-    broadcast decision to the adaptive planner's measured sizes.
+    The global maxima are one row, read as a scalar subquery that runs once
+    (no join at all).  Scoped maxima have one row per scope value and are
+    joined on the scope, leaving the broadcast decision to the adaptive
+    planner's measured sizes.
     """
     if scope:
         return features.join(maxima, list(scope), "left")
-    return features.crossJoin(F.broadcast(maxima))
+    one = maxima.select(F.struct(*MAXIMA)).scalar()
+    return features.withColumn("_maxima", one).select(
+        *features.columns, *[F.col("_maxima")[m].alias(m) for m in MAXIMA])
 
 
 def impact_score(

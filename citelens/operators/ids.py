@@ -36,8 +36,8 @@ def prefixed_ids(ranked: DataFrame, offset: DataFrame, prefix: str = "N", width:
                  offset_col: str = "max_id") -> DataFrame:
     """``id`` = prefix + (offset + rank), zero-padded to at least ``width`` digits.
 
-    ``offset`` is a one-row DataFrame holding the highest number in use.
+    ``offset`` is a one-row DataFrame holding the highest number in use,
+    read as a scalar subquery.
     """
-    joined = ranked.crossJoin(F.broadcast(offset.select(F.col(offset_col).alias("_offset"))))
-    number = F.col("_offset") + F.col("rank")
-    return joined.withColumn("id", F.format_string(f"{prefix}%0{width}d", number)).drop("_offset")
+    number = offset.select(offset_col).scalar() + F.col("rank")
+    return ranked.withColumn("id", F.format_string(f"{prefix}%0{width}d", number))

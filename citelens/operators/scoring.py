@@ -119,11 +119,11 @@ def dataset_counts(raw: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("complete_pairs")
     )
-    # Each side is a global aggregate of exactly one row.
-    return (
-        rows.crossJoin(F.broadcast(classes))
-        .crossJoin(F.broadcast(pairs))
-        .select("rows_received", "papers", "classes", "complete_pairs")
+    # Each part is a global aggregate of exactly one row, read as a scalar subquery.
+    return rows.select(
+        "rows_received", "papers",
+        classes.select("classes").scalar().alias("classes"),
+        pairs.select("complete_pairs").scalar().alias("complete_pairs"),
     )
 
 

@@ -68,10 +68,19 @@ def cumulative_quarterly(totals: DataFrame) -> DataFrame:
     return running_total(cells, "total_score", "cumulative_total_score", SERIES_KEYS, ("year", "quarter"))
 
 
+Quarters = tuple[tuple[int, int], tuple[int, int]]
+DEFAULT_QUARTERS: Quarters = (config.TREND_START, config.TREND_END)
+
+
+def _index_range(quarters: Quarters) -> tuple[int, int]:
+    (y0, q0), (y1, q1) = quarters
+    return y0 * 4 + q0 - 1, y1 * 4 + q1 - 1
+
+
 def quarter_grid(spark: SparkSession, start: tuple[int, int] = config.TREND_START,
                  end: tuple[int, int] = config.TREND_END) -> DataFrame:
     """Every quarter from ``start`` to ``end`` inclusive (an empty grid if reversed)."""
-    lo, hi = start[0] * 4 + start[1] - 1, end[0] * 4 + end[1] - 1
+    lo, hi = _index_range((start, end))
     idx = spark.range(lo, max(lo, hi + 1), numPartitions=1)
     return idx.select(
         (F.col("id") / 4).cast("int").alias("year"),
@@ -79,14 +88,18 @@ def quarter_grid(spark: SparkSession, start: tuple[int, int] = config.TREND_STAR
     )
 
 
-def densify(cells: DataFrame, grid: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Every (keys) group times every grid quarter, with the group's cells.
+def densify(cells: DataFrame, quarters: Quarters = DEFAULT_QUARTERS,
+            keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Every (keys) group times every quarter of the range, with the group's cells.
 
-    Cells outside the grid are lost.  The grid has one row per quarter of a
-    fixed range, so broadcasting it is safe.
+    Each group generates its own quarters (no join with a grid table); cells
+    outside the range are lost.  A reversed range gives no rows.
     """
+    lo, hi = _index_range(quarters)
     groups = cells.select(*keys).distinct()
-    frame = groups.crossJoin(F.broadcast(grid))
+    steps = F.sequence(F.lit(lo), F.lit(hi)) if hi >= lo else F.array().cast("array<int>")
+    frame = groups.select(*keys, F.explode(steps).alias("_q")).select(
+        *keys, (F.col("_q") / 4).cast("int").alias("year"), (F.col("_q") % 4 + 1).cast("int").alias("quarter"))
     return frame.join(cells, [*keys, "year", "quarter"], "left")
 
 
@@ -96,16 +109,16 @@ def forward_fill(df: DataFrame, value: str, partition: Sequence[str], order: Seq
     return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
 
 
-def forward_fill_scores(totals: DataFrame, grid: DataFrame) -> DataFrame:
+def forward_fill_scores(totals: DataFrame, quarters: Quarters = DEFAULT_QUARTERS) -> DataFrame:
     """Dense series per (series, class), last known score carried forward."""
-    dense = densify(cell_totals(prepare_totals(totals)), grid)
+    dense = densify(cell_totals(prepare_totals(totals)), quarters)
     filled = forward_fill(dense, "total_score", SERIES_KEYS, ("year", "quarter"))
     return running_total(filled, "total_score", "cumulative_total_score", SERIES_KEYS, ("year", "quarter"))
 
 
-def zero_fill_cumulative(totals: DataFrame, grid: DataFrame) -> DataFrame:
+def zero_fill_cumulative(totals: DataFrame, quarters: Quarters = DEFAULT_QUARTERS) -> DataFrame:
     """Dense series per (series, class) with empty quarters counted as 0."""
-    dense = densify(cell_totals(prepare_totals(totals)), grid)
+    dense = densify(cell_totals(prepare_totals(totals)), quarters)
     zeroed = dense.withColumn("total_score", F.coalesce("total_score", F.lit(0.0)))
     return running_total(zeroed, "total_score", "cumulative_total_score", SERIES_KEYS, ("year", "quarter"),
                          null_on_null=False)
@@ -181,7 +194,7 @@ def origin_cells(totals: DataFrame, origin: str) -> DataFrame:
     return cell_totals(present, ("class_code", "year", "quarter"))
 
 
-def trend_report(totals: DataFrame, grid: DataFrame, filled_origin: str = "records",
+def trend_report(totals: DataFrame, quarters: Quarters = DEFAULT_QUARTERS, filled_origin: str = "records",
                  other_origin: str = "articles") -> tuple[DataFrame, DataFrame]:
     """Gap-fill one origin on the grid, merge in the other, total by year.
 
@@ -189,7 +202,7 @@ def trend_report(totals: DataFrame, grid: DataFrame, filled_origin: str = "recor
     the two sides) and the yearly totals per class.
     """
     order = ("year", "quarter")
-    filled = forward_fill(densify(origin_cells(totals, filled_origin), grid, ("class_code",)),
+    filled = forward_fill(densify(origin_cells(totals, filled_origin), quarters, ("class_code",)),
                           "total_score", ("class_code",), order)
     filled = running_total(filled, "total_score", "cumulative_total_score", ("class_code",), order)
     other = running_total(origin_cells(totals, other_origin), "total_score", "cumulative_total_score",

@@ -111,7 +111,7 @@ def feature_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     scoring.score_quarterly(_features(spark, folder)).write.parquet(f"{area}/totals")
     totals = spark.read.parquet(f"{area}/totals")
     as_series = totals.select(F.lit("features").alias("series"), *scoring.TOTALS_COLUMNS)
-    filled = trends.forward_fill_scores(as_series, trends.quarter_grid(spark))
+    filled = trends.forward_fill_scores(as_series)
     return filled.select("class_code", "year", "quarter", "total_score", "paper_count", "cumulative_total_score")
 
 
@@ -127,13 +127,13 @@ def cumulative_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_fill_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 2018-2023 series with the last known score carried forward."""
-    out = trends.forward_fill_scores(_totals(spark, folder), trends.quarter_grid(spark))
+    out = trends.forward_fill_scores(_totals(spark, folder))
     return out.select(*TREND_COLUMNS)
 
 
 def zero_fill_cumulative_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 2018-2023 series with empty quarters counted as 0."""
-    out = trends.zero_fill_cumulative(_totals(spark, folder), trends.quarter_grid(spark))
+    out = trends.zero_fill_cumulative(_totals(spark, folder))
     return out.select(*TREND_COLUMNS)
 
 
@@ -173,7 +173,7 @@ def trend_report_job(spark: SparkSession, folder: str) -> DataFrame:
     (header CSV) and returns the yearly table.
     """
     area = config.work_area(spark, "trend_report")
-    merged, yearly = trends.trend_report(_totals(spark, folder), trends.quarter_grid(spark))
+    merged, yearly = trends.trend_report(_totals(spark, folder))
     merged.write.mode("overwrite").parquet(f"{area}/merged_quarterly")
     # The yearly table is derived from the stored quarterly trend, so the
     # merge runs once.

@@ -42,10 +42,12 @@ def test_messages_parse_once(tables, op):
 
 def test_scoring_and_trends_stay_in_the_jvm(tables):
     for df in (scoring.score_quarterly(tables["paper_features"]),
-               trends.cumulative_quarterly(tables["quarterly_totals"])):
+               scoring.dataset_counts(tables["paper_features"]),
+               trends.cumulative_quarterly(tables["quarterly_totals"]),
+               trends.forward_fill_scores(tables["quarterly_totals"])):
         plan = plan_of(df)
         assert not any(s in plan for s in PYTHON_STAGES)
-        assert "CartesianProduct" not in plan
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_trend_windows_are_partitioned(tables):

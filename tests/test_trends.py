@@ -12,7 +12,7 @@ def totals(spark, rows):
 
 
 def small_grid(spark):
-    return trends.quarter_grid(spark, (2020, 1), (2020, 4))
+    return ((2020, 1), (2020, 4))
 
 
 def test_forward_fill_example(spark):
@@ -51,6 +51,10 @@ def test_merge_sums_running_totals(spark):
 def test_grid_is_inclusive_and_empty_when_reversed(spark):
     assert trends.quarter_grid(spark).count() == 24
     assert trends.quarter_grid(spark, (2021, 1), (2020, 1)).count() == 0
+    cells = totals(spark, [("s", "records", "A", 2020, 2, 2.0, 1)]).select(
+        "series", "class_code", "year", "quarter", "total_score", "paper_count")
+    assert trends.densify(cells).count() == 24
+    assert trends.densify(cells, ((2021, 1), (2020, 1))).count() == 0
 
 
 def test_period_keys(spark):
@@ -78,7 +82,7 @@ def test_trend_csv_keeps_period_text(spark, scratch):
 def test_matches_reference_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.01"
     df = spark.read.parquet(f"{folder}/quarterly_totals.parquet")
-    grid = trends.quarter_grid(spark)
+    grid = trends.DEFAULT_QUARTERS
     cols = ["series", "class_code", "year", "quarter", "total_score", "paper_count", "cumulative_total_score"]
     cases = {
         "cumulative": (lambda: trends.cumulative_quarterly(df).select(*cols), trends_sql.CUMULATIVE_QUARTERLY_SQL),
