@@ -3,9 +3,9 @@
 Input rows are ``series, origin, class_code, year, quarter, total_score,
 paper_count``: one delivered totals file per ``series``.  All windows run
 per (series, class), whose size is bounded by the number of quarters, and
-:func:`prepare_totals` hash-partitions the rows on exactly those keys once,
-so de-duplication, the cell sums, the grid join and every window reuse
-that single shuffle.
+:func:`prepare_totals` hash-partitions the de-duplicated rows on exactly
+those keys once, so the cell sums, the grid join and every window reuse
+that shuffle.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ def _round(c):
 def prepare_totals(totals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Drop rows without a period or class, and identical repeated rows.
 
-    The result is hash-partitioned on ``keys`` so the later aggregates and
-    windows over supersets of them need no further exchange.
+    Repeats are removed first by an aggregate with a map-side partial step,
+    so a heavily repeated row never reaches one task in bulk; the distinct
+    rows are then hash-partitioned on ``keys`` once, and the later cell sums
+    and windows over supersets of them need no further exchange.
     """
     present = totals.where(F.col("year").isNotNull() & F.col("quarter").isNotNull() & F.col("class_code").isNotNull())
-    return present.repartition(*keys).distinct()
+    return present.distinct().repartition(*keys)
 
 
 def cell_totals(totals: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
