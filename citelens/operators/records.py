@@ -94,6 +94,17 @@ def enveloped(files: DataFrame) -> DataFrame:
     return parse_members(usable_members(files))
 
 
+def stored_records(spark, path: str) -> DataFrame:
+    """Records from a parsed-member table written by the record parse job.
+
+    The table holds the parsed envelope as a VARIANT column, partitioned by
+    outcome; reading it gives the same shape as :func:`enveloped`, so every
+    extractor runs on it without decoding or parsing the JSON again.
+    """
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("outcome").isin(*ENVELOPED)).select("archive", "name", "year", "id", "outcome", R)
+
+
 def _per_record(records: DataFrame, keep: tuple[str, ...] = (), only_enveloped: bool = True,
                 **cols: str) -> DataFrame:
     """Project SQL expressions per member, drop copies, keep records.

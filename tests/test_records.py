@@ -202,3 +202,14 @@ def test_ingest_profile(spark):
     (row,) = citations.ingest_profile(sample_members(spark), responses).collect()
     assert row.asDict() == {"year": 2019, "members": 9, "junk": 2, "empty": 1, "invalid_json": 1, "no_envelope": 1,
                             "bad_seq": 1, "ok": 3, "with_doi": 3, "with_citation_count": 3}
+
+
+def test_extractors_run_on_stored_parsed_records(spark, scratch):
+    parsed = records.parse_members(sample_members(spark)).dropDuplicates(records.MEMBER_KEY)
+    parsed.write.partitionBy("outcome").parquet(f"{scratch}/members")
+    stored = records.stored_records(spark, f"{scratch}/members")
+    fresh = records.enveloped(sample_members(spark))
+    assert sorted(tuple(r) for r in records.author_count(stored).collect()) == sorted(
+        tuple(r) for r in records.author_count(fresh).collect())
+    plan = records.record_keywords(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "parseJson" not in plan
