@@ -12,6 +12,7 @@ COLS = "id string, publicDate string, source string, coAuthorship string, citati
 
 
 def features(spark, rows):
+    """Delivered feature rows made up for the tests."""
     return spark.createDataFrame(rows, COLS)
 
 

@@ -8,6 +8,7 @@ COLS = "series string, origin string, class_code string, year int, quarter int,
 
 
 def totals(spark, rows):
+    """Delivered quarterly totals made up for the tests."""
     return spark.createDataFrame(rows, COLS)
 
 
