@@ -6,11 +6,11 @@ inside the archive (``YEAR/ID``) and the record id is its last part.
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +19,6 @@ MAC_FORK_FOLDER = "__MACOSX"
 FINDER_FILE = ".DS_Store"
 
 MEMBER_SCHEMA = "year int, name string, content binary"
-# Members are emitted in Arrow batches of at most this many bytes, so a
-# large archive never becomes one huge output batch.
-MEMBER_BATCH_BYTES = 64 << 20
 
 
 def is_junk(name: Column | str = "name") -> Column:
@@ -101,42 +98,74 @@ def decode_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def _expand_zips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# Members of one archive are read in chunks of at most this many uncompressed bytes.
+CHUNK_BYTES = 64 << 20
+CHUNK_SCHEMA = "year int, path string, first long, last long"
+
+
+def _open(path: str):
+    fs, local = pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else "file://" + path)
+    return fs.open_input_file(local)
+
+
+def _list_chunks(chunk_bytes: int):
+    """Split every archive's member list into chunks of at most ``chunk_bytes``."""
+    schema = pa.schema([("year", pa.int32()), ("path", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _chunk_batch(batch, chunk_bytes, schema)
+
+    return run
+
+
+def _chunk_batch(batch: pa.RecordBatch, chunk_bytes: int, schema: pa.Schema) -> pa.RecordBatch:
+    rows: dict[str, list] = {"year": [], "path": [], "first": [], "last": []}
+    for year, path in zip(batch.column("year").to_pylist(), batch.column("path").to_pylist()):
+        with _open(path) as f, zipfile.ZipFile(f) as zf:
+            infos = zf.infolist()
+            first, size = 0, 0
+            for i, info in enumerate(infos):
+                size += info.file_size
+                if size >= chunk_bytes or i == len(infos) - 1:
+                    for key, value in (("year", year), ("path", path), ("first", first), ("last", i)):
+                        rows[key].append(value)
+                    first, size = i + 1, 0
+    return pa.record_batch([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
+
+
+def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each chunk, one Arrow batch per chunk."""
     schema = pa.schema([("year", pa.int32()), ("name", pa.string()), ("content", pa.binary())])
     for batch in batches:
-        years = batch.column("year").to_pylist()
-        blobs = batch.column("content").to_pylist()
-        for year, blob in zip(years, blobs):
-            names, contents, size = [], [], 0
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                for info in zf.infolist():
+        for year, path, first, last in zip(*(batch.column(c).to_pylist() for c in ("year", "path", "first", "last"))):
+            names, contents = [], []
+            with _open(path) as f, zipfile.ZipFile(f) as zf:
+                for info in zf.infolist()[first:last + 1]:
                     if info.is_dir():
                         continue
-                    data = zf.read(info)
                     names.append(info.filename)
-                    contents.append(data)
-                    size += len(data)
-                    if size >= MEMBER_BATCH_BYTES:
-                        yield pa.record_batch([pa.array([year] * len(names), pa.int32()), pa.array(names),
-                                               pa.array(contents, pa.binary())], schema=schema)
-                        names, contents, size = [], [], 0
-            if names:
-                yield pa.record_batch([pa.array([year] * len(names), pa.int32()), pa.array(names),
-                                       pa.array(contents, pa.binary())], schema=schema)
+                    contents.append(zf.read(info))
+            yield pa.record_batch([pa.array([year] * len(names), pa.int32()), pa.array(names, pa.string()),
+                                   pa.array(contents, pa.binary())], schema=schema)
 
 
 def read_archives(spark: SparkSession, folder: str, years: Sequence[int] | None = None,
-                  pattern: str = "records_*.zip", partitions: int | None = None) -> DataFrame:
+                  pattern: str = "records_*.zip", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per member of the yearly zip archives in ``folder``.
 
     Archives are matched by ``pattern`` and the year is taken from the
     digits of the file name; years without an archive contribute nothing.
-    Unzipping runs on the executors, one archive per task, and the members
-    can be spread over ``partitions`` afterwards.
+    Only the archive paths are scanned (not their bytes); each archive's
+    member list is cut into chunks of bounded size, the chunks are spread
+    over the cluster, and each task reads its members straight from the
+    archive, so an archive is never held whole in memory and a large one is
+    unzipped by many tasks.
     """
-    zips = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-            .select(F.regexp_extract(F.col("path"), r"([0-9]{4})[^/]*$", 1).cast("int").alias("year"), "content"))
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+             .select(F.regexp_extract(F.col("path"), r"([0-9]{4})[^/]*$", 1).cast("int").alias("year"), "path"))
     if years is not None:
-        zips = zips.where(F.col("year").isin(list(years)))
-    members = zips.mapInArrow(_expand_zips, MEMBER_SCHEMA)
-    return members.repartition(partitions) if partitions else members
+        found = found.where(F.col("year").isin(list(years)))
+    chunks = found.mapInArrow(_list_chunks(chunk_bytes), CHUNK_SCHEMA)
+    cores = spark.sparkContext.defaultParallelism
+    return chunks.repartition(cores).mapInArrow(_read_chunks, MEMBER_SCHEMA)

@@ -193,6 +193,10 @@ def test_read_archives_round_trip(spark, scratch):
         f.write(buf.getvalue())
     got = archives.read_archives(spark, scratch, years=range(2018, 2024)).collect()
     assert sorted((r.year, r.name, bytes(r.content)) for r in got) == sorted((2018, n, d) for n, d in rows)
+    # Chunks of one member each still give every member exactly once.
+    small = archives.read_archives(spark, scratch, years=[2018], chunk_bytes=1).collect()
+    assert sorted((r.name, bytes(r.content)) for r in small) == sorted(rows)
+    assert archives.read_archives(spark, scratch, years=[2019]).count() == 0
 
 
 def test_ingest_profile(spark):
