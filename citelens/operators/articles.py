@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citelens import config
 from citelens.operators import pages as pg
+from citelens.sources.files import stream_json_arrays
 
 # Subject slugs of the journal listings and the subject class code of each.
 SUBJECT_CLASSES = {
@@ -180,18 +181,18 @@ def article_features(cards: DataFrame, details: DataFrame, spark: SparkSession,
     return split_checked(checked_article_features(cards, details, spark, source_weight))
 
 
-def card_array_documents(cards: DataFrame, name_format: str = "data_research_%s_%d.json") -> DataFrame:
-    """One JSON array document per (subject, year), cards in listing order.
+def write_card_arrays(cards: DataFrame, folder: str, name_format: str = "data_research_%s_%d.json") -> DataFrame:
+    """Write one JSON array file of cards per (subject, year), in listing order.
 
-    Returns ``file_name, text``.  A listing search yields a bounded number
-    of pages of ten cards, which bounds each array.
+    Rows are partitioned by (subject, year) and sorted by listing fetch and
+    card position; each task then streams its groups into their files, one
+    card at a time, so a group is written by one task but never collected.
+    Returns one row per written file (run an action to write).
     """
-    fields = [c for c in pg.CARD_FIELDS.fieldNames()]
-    ordered = F.array_sort(F.collect_list(F.struct("fetch_id", "pos", *fields)))
-    grouped = cards.groupBy("subject", "year").agg(ordered.alias("_cards"))
-    items = F.transform("_cards", lambda c: F.struct(*[c[f].alias(f) for f in fields]))
-    return grouped.select(F.format_string(name_format, "subject", "year").alias("file_name"),
-                          F.to_json(items).alias("text"))
+    fields = pg.CARD_FIELDS.fieldNames()
+    rows = cards.select("subject", "year", "fetch_id", "pos", F.to_json(F.struct(*fields)).alias("card"))
+    ordered = rows.repartition("subject", "year").sortWithinPartitions("subject", "year", "fetch_id", "pos")
+    return ordered.mapInArrow(stream_json_arrays(folder, name_format), "file_name string, n_items long")
 
 
 def read_card_arrays(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole-file sinks: one named file per row."""
+"""Whole-file sinks: named files written by the executors."""
 
 from __future__ import annotations
 
@@ -6,32 +6,41 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
 
-WRITTEN_SCHEMA = "file_name string, n_bytes long"
+def stream_json_arrays(folder: str, name_format: str):
+    """A ``mapInArrow`` function writing sorted ``(subject, year, ..., card)`` rows as JSON arrays.
 
-
-def write_named_files(docs: DataFrame, folder: str, name_col: str = "file_name", text_col: str = "text") -> DataFrame:
-    """Write each row's text as ``folder/<name>`` from the executors.
-
-    Returns one row per written file (lazily; run an action to write).
-    The folder may be on any file system pyarrow can open (local, HDFS,
-    object stores).
+    Rows must arrive grouped by (subject, year); each group becomes the file
+    ``name_format % (subject, year)`` holding ``[card, card, ...]``, written as
+    the rows stream by.
     """
     target = folder.rstrip("/")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
         fs.create_dir(base, recursive=True)
+        key, out, count = None, None, 0
+        names, counts = [], []
+
+        def close():
+            if out is not None:
+                out.write(b"]")
+                out.close()
+                names.append(name_format % key)
+                counts.append(count)
+
         for batch in batches:
-            names, sizes = [], []
-            for name, text in zip(batch.column(name_col).to_pylist(), batch.column(text_col).to_pylist()):
-                data = (text or "").encode("utf-8")
-                with fs.open_output_stream(f"{base}/{name}") as out:
-                    out.write(data)
-                names.append(name)
-                sizes.append(len(data))
-            yield pa.record_batch([pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
-                                  names=["file_name", "n_bytes"])
-
-    return docs.select(name_col, text_col).mapInArrow(write, WRITTEN_SCHEMA)
+            for subject, year, card in zip(batch.column("subject").to_pylist(), batch.column("year").to_pylist(),
+                                           batch.column("card").to_pylist()):
+                if (subject, year) != key:
+                    close()
+                    key, count = (subject, year), 0
+                    out = fs.open_output_stream(f"{base}/{name_format % key}")
+                    out.write(b"[")
+                out.write((b"," if count else b"") + card.encode("utf-8"))
+                count += 1
+        close()
+        yield pa.record_batch([pa.array(names, pa.string()), pa.array(counts, pa.int64())],
+                              names=["file_name", "n_items"])
+
+    return write

@@ -158,14 +158,14 @@ def test_consecutive_ranks_across_partitions(spark):
 
 
 def test_card_arrays_round_trip(spark, scratch):
-    from citelens.sources.files import write_named_files
-
     cards = pages.listing_cards(fetches(spark))
-    write_named_files(articles.card_array_documents(cards), scratch).collect()
+    written = {r.file_name: r.n_items for r in articles.write_card_arrays(cards, scratch).collect()}
+    assert written == {"data_research_cancer_2020.json": 12, "data_research_ocean-sciences_2019.json": 1}
     back = articles.read_card_arrays(spark, scratch)
     rows = back.where("file = 'data_research_cancer_2020.json'").orderBy("pos").collect()
     assert len(rows) == 12 and rows[0].subject == "cancer" and rows[0].year == 2020
-    assert rows[0].title == "Title & 0"
+    # Listing fetch 1 (ten cards) comes before fetch 2 (two cards), each in card order.
+    assert [r.title for r in rows[:2]] == ["Title & 0", "Title & 1"] and rows[10].title == "Title & 0"
     assert back.where("subject = 'ocean-sciences'").count() == 1
 
 
