@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 
+
 def stream_json_arrays(folder: str, name_format: str):
     """A ``mapInArrow`` function writing sorted ``(subject, year, ..., card)`` rows as JSON arrays.
 
