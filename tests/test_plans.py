@@ -58,3 +58,11 @@ def test_trend_windows_are_partitioned(tables):
 def test_pages_parse_in_one_arrow_stage(tables):
     plan = plan_of(pages.article_header(pages.article_details(tables["page_fetches"])))
     assert plan.count("MapInArrow") == 1
+
+
+def test_command_line_runner_finds_jobs(spark, data_root, scratch):
+    from citelens.plans import run
+
+    assert {"score_quarterly", "record_features", "listing_cards", "drain_incremental"} <= set(run.job_names())
+    run.find_job("yearly_scores")(spark, f"{data_root}/sf0.001").write.parquet(f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
