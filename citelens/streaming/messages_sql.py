@@ -38,3 +38,39 @@ classes AS (
 SELECT class_code, count(DISTINCT id)::BIGINT AS paper_count
 FROM (SELECT id, unnest(cls) AS class_code FROM classes) GROUP BY class_code
 """
+
+# Typed fields of one feature object ``o``.
+_TYPED = """
+json_extract_string(o, '$.id') AS id,
+try_strptime(json_extract_string(o, '$.publicDate'), '%d/%m/%Y')::DATE AS public_date,
+TRY_CAST(json_extract_string(o, '$.source') AS DOUBLE) AS source,
+CASE WHEN regexp_full_match(json_extract_string(o, '$.coAuthorship'), '[0-9]+')
+     THEN TRY_CAST(json_extract_string(o, '$.coAuthorship') AS INTEGER) END AS co_authorship,
+CASE WHEN regexp_full_match(json_extract_string(o, '$.citationCount'), '[0-9]+')
+     THEN TRY_CAST(json_extract_string(o, '$.citationCount') AS INTEGER) END AS citation_count,
+CASE WHEN regexp_full_match(json_extract_string(o, '$.refCount'), '[0-9]+')
+     THEN TRY_CAST(json_extract_string(o, '$.refCount') AS INTEGER) END AS ref_count"""
+
+DECODED_MESSAGES_SQL = f"""
+WITH {_ITEMS}
+SELECT topic, "partition", "offset", pos::INTEGER AS pos, {_TYPED},
+       CASE WHEN json_type(o, '$.Class') = 'ARRAY' THEN
+              CASE WHEN json_array_length(o, '$.Class') = 0 THEN ['']
+                   ELSE json_extract_string(o, '$.Class[*]') END
+            WHEN json_type(o, '$.Class') = 'VARCHAR' THEN [json_extract_string(o, '$.Class')] END AS classes
+FROM items
+"""
+
+RECORD_TOPICS_SQL = f"""
+WITH {_ITEMS}
+SELECT CAST(substr(topic, 9, 4) AS INTEGER) AS topic_year, "partition", "offset",
+       json_extract_string(o, '$.id') AS id,
+       try_strptime(json_extract_string(o, '$.publicDate'), '%d/%m/%Y')::DATE AS public_date,
+       CASE WHEN regexp_full_match(json_extract_string(o, '$.coAuthorship'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(o, '$.coAuthorship') AS INTEGER) END AS co_authorship,
+       CASE WHEN regexp_full_match(json_extract_string(o, '$.citationCount'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(o, '$.citationCount') AS INTEGER) END AS citation_count,
+       CASE WHEN regexp_full_match(json_extract_string(o, '$.refCount'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(o, '$.refCount') AS INTEGER) END AS ref_count
+FROM items WHERE regexp_full_match(topic, 'records-[0-9]{{4}}')
+"""

@@ -21,6 +21,7 @@ def test_listing_and_messages(spark, data_root, sf, scratch):
         (articles.pending_listings(read("page_fetches"), articles.listing_requests(spark)),
          articles_sql.PENDING_LISTINGS_SQL),
         (decode.message_rejects(read("feature_messages")), messages_sql.MESSAGE_REJECTS_SQL),
+        (decode.decode_messages(read("feature_messages")), messages_sql.DECODED_MESSAGES_SQL),
         (runs.count_classes(spark, Topics(path=f"{folder}/feature_messages.parquet*"), f"{scratch}/v",
                             f"{scratch}/ck"), messages_sql.STREAM_CLASS_COUNTS_SQL),
     ]
