@@ -74,3 +74,18 @@ SELECT CAST(substr(topic, 9, 4) AS INTEGER) AS topic_year, "partition", "offset"
             THEN TRY_CAST(json_extract_string(o, '$.refCount') AS INTEGER) END AS ref_count
 FROM items WHERE regexp_full_match(topic, 'records-[0-9]{{4}}')
 """
+
+LATEST_MESSAGE_PER_PAPER_SQL = f"""
+WITH {_ITEMS},
+keyed AS (SELECT json_extract_string(o, '$.id') AS id, topic, "partition", "offset", "timestamp", pos,
+                 CASE WHEN regexp_full_match(json_extract_string(o, '$.citationCount'), '[0-9]+')
+                      THEN TRY_CAST(json_extract_string(o, '$.citationCount') AS INTEGER) END AS citation_count
+          FROM items WHERE json_extract_string(o, '$.id') IS NOT NULL),
+best AS (SELECT id, max_by(struct_pack(topic := topic, p := "partition", off := "offset", ts := "timestamp",
+                                       c := citation_count),
+                           struct_pack(ts := "timestamp", p := "partition", off := "offset", pos := pos)) AS b
+         FROM keyed GROUP BY id)
+SELECT id, b.topic AS topic, b.p AS "partition", b.off AS "offset", b.ts::TIMESTAMP AS "timestamp",
+       b.c AS citation_count
+FROM best
+"""
