@@ -89,3 +89,37 @@ SELECT id, b.topic AS topic, b.p AS "partition", b.off AS "offset", b.ts::TIMEST
        b.c AS citation_count
 FROM best
 """
+
+UNION_FEATURE_SOURCES_SQL = f"""
+WITH {_ITEMS},
+streamed AS (
+  SELECT id, 'stream' AS origin, b.public_date, b.source, b.co_authorship, b.citation_count, b.ref_count, b.classes
+  FROM (SELECT json_extract_string(o, '$.id') AS id,
+               max_by(struct_pack(public_date := try_strptime(json_extract_string(o, '$.publicDate'), '%d/%m/%Y')::DATE,
+                                  source := TRY_CAST(json_extract_string(o, '$.source') AS DOUBLE),
+                                  co_authorship := CASE WHEN regexp_full_match(json_extract_string(o, '$.coAuthorship'), '[0-9]+')
+                                                        THEN TRY_CAST(json_extract_string(o, '$.coAuthorship') AS INTEGER) END,
+                                  citation_count := CASE WHEN regexp_full_match(json_extract_string(o, '$.citationCount'), '[0-9]+')
+                                                         THEN TRY_CAST(json_extract_string(o, '$.citationCount') AS INTEGER) END,
+                                  ref_count := CASE WHEN regexp_full_match(json_extract_string(o, '$.refCount'), '[0-9]+')
+                                                    THEN TRY_CAST(json_extract_string(o, '$.refCount') AS INTEGER) END,
+                                  classes := CASE WHEN json_type(o, '$.Class') = 'ARRAY' THEN
+                                                    CASE WHEN json_array_length(o, '$.Class') = 0 THEN ['']
+                                                         ELSE json_extract_string(o, '$.Class[*]') END
+                                                  WHEN json_type(o, '$.Class') = 'VARCHAR'
+                                                    THEN [json_extract_string(o, '$.Class')] END),
+                      struct_pack(ts := "timestamp", p := "partition", off := "offset", pos := pos)) AS b
+        FROM items WHERE json_extract_string(o, '$.id') IS NOT NULL GROUP BY 1)
+),
+files AS (
+  SELECT id, 'file' AS origin, try_strptime(publicDate, '%d/%m/%Y')::DATE AS public_date,
+         TRY_CAST(source AS DOUBLE) AS source,
+         CASE WHEN regexp_full_match(trim(coAuthorship), '[0-9]+') THEN TRY_CAST(trim(coAuthorship) AS INTEGER) END,
+         CASE WHEN regexp_full_match(trim(citationCount), '[0-9]+') THEN TRY_CAST(trim(citationCount) AS INTEGER) END,
+         CASE WHEN regexp_full_match(trim(refCount), '[0-9]+') THEN TRY_CAST(trim(refCount) AS INTEGER) END,
+         string_split_regex(regexp_replace(Class, '[\\[\\]'']', '', 'g'), ',\\s*')
+  FROM (SELECT DISTINCT ON (id) * FROM paper_features)
+  WHERE id NOT IN (SELECT id FROM streamed)
+)
+SELECT * FROM streamed UNION ALL SELECT * FROM files
+"""
