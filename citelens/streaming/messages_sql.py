@@ -123,3 +123,14 @@ files AS (
 )
 SELECT * FROM streamed UNION ALL SELECT * FROM files
 """
+
+REPLAYED_FEATURES_SQL = f"""
+WITH {_ITEMS}
+SELECT topic, "partition", "offset", pos::INTEGER AS pos,
+       json_extract_string(o, '$.id') AS id, json_extract_string(o, '$.publicDate') AS "publicDate",
+       json_extract_string(o, '$.source') AS source, json_extract_string(o, '$.coAuthorship') AS "coAuthorship",
+       json_extract_string(o, '$.citationCount') AS "citationCount", json_extract_string(o, '$.refCount') AS "refCount",
+       CASE WHEN json_type(o, '$.Class') = 'ARRAY' THEN json_extract(o, '$.Class')::VARCHAR
+            ELSE json_extract_string(o, '$.Class') END AS "Class"
+FROM items
+"""
