@@ -90,8 +90,7 @@ SELECT id, b.topic AS topic, b.p AS "partition", b.off AS "offset", b.ts::TIMEST
 FROM best
 """
 
-UNION_FEATURE_SOURCES_SQL = f"""
-WITH {_ITEMS},
+_LATEST_STREAMED = """
 streamed AS (
   SELECT id, 'stream' AS origin, b.public_date, b.source, b.co_authorship, b.citation_count, b.ref_count, b.classes
   FROM (SELECT json_extract_string(o, '$.id') AS id,
@@ -110,7 +109,12 @@ streamed AS (
                                                     THEN [json_extract_string(o, '$.Class')] END),
                       struct_pack(ts := "timestamp", p := "partition", off := "offset", pos := pos)) AS b
         FROM items WHERE json_extract_string(o, '$.id') IS NOT NULL GROUP BY 1)
-),
+)
+"""
+
+UNION_FEATURE_SOURCES_SQL = f"""
+WITH {_ITEMS},
+{_LATEST_STREAMED},
 files AS (
   SELECT id, 'file' AS origin, try_strptime(publicDate, '%d/%m/%Y')::DATE AS public_date,
          TRY_CAST(source AS DOUBLE) AS source,
@@ -134,3 +138,22 @@ SELECT topic, "partition", "offset", pos::INTEGER AS pos,
             ELSE json_extract_string(o, '$.Class') END AS "Class"
 FROM items
 """
+
+LATEST_FEATURES_SQL = f"""
+WITH {_ITEMS},
+{_LATEST_STREAMED}
+SELECT id, public_date, source, co_authorship, citation_count, ref_count, classes FROM streamed
+"""
+
+STREAMED_QUARTERLY_SQL = f"""
+WITH {_ITEMS},
+{_LATEST_STREAMED},
+maxima AS (SELECT max(citation_count) mc, max(ref_count) mr, max(co_authorship) ma FROM streamed),
+pairs AS (SELECT unnest(classes) AS class_code, public_date,
+                 round(source * (0.4 * (citation_count / NULLIF(mc, 0) * 10) + 0.2 * (ref_count / NULLIF(mr, 0) * 10)
+                                 + 0.1 * (co_authorship / NULLIF(ma, 0) * 10)), 4) AS score
+          FROM streamed, maxima)
+SELECT class_code, year(public_date)::INTEGER AS year, quarter(public_date)::INTEGER AS quarter,
+       round(sum(score), 4) AS total_score, count(*)::BIGINT AS paper_count
+FROM pairs GROUP BY ALL
+"""
