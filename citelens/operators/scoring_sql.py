@@ -95,3 +95,15 @@ SELECT coalesce(max(TRY_CAST(substr(id, 2) AS BIGINT)) FILTER (WHERE regexp_full
        AS max_id
 FROM paper_features
 """
+
+FEATURE_FILES_SQL = """
+SELECT id, publicDate, source, coAuthorship, citationCount, refCount, Class, source_file FROM paper_features
+"""
+
+EXPORTED_FEATURES_SQL = f"""
+WITH {TYPED_PAPERS}
+SELECT id, strftime(public_date, '%d/%m/%Y') AS publicDate, source::VARCHAR AS source,
+       a::VARCHAR AS coAuthorship, c::VARCHAR AS citationCount, r::VARCHAR AS refCount,
+       '[''' || array_to_string(classes, ''', ''') || ''']' AS Class
+FROM typed
+"""

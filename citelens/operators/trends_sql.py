@@ -100,3 +100,10 @@ merged AS (SELECT class_code, year, quarter, coalesce(sum(total_score), 0) AS to
            FROM (SELECT * FROM rec UNION ALL SELECT * FROM art) GROUP BY ALL)
 SELECT class_code, year, round(sum(total_score), 4) AS total_score FROM merged GROUP BY ALL
 """
+
+TREND_CSV_SQL = f"""
+WITH {_CELLS}
+SELECT series, class_code, year::VARCHAR || '.' || quarter::VARCHAR AS period_label, total_score, paper_count,
+       CASE WHEN total_score IS NOT NULL THEN round(sum(total_score) {_W}, 4) END AS cumulative_total_score
+FROM cells
+"""
