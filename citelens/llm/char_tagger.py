@@ -95,19 +95,19 @@ class CharTagger:
     def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 7) -> float:
         """Train with Adam on random batches; returns the mean loss of the last twenty."""
         rng, losses = np.random.default_rng(seed), []
+        self.weights = {k: w.astype(np.float32) for k, w in self.weights.items()}
         mean, square = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
             rows = rng.integers(0, len(x), batch)
             loss, grads = self.gradient(x[rows], tags[rows])
             losses.append(loss)
-            size = np.sqrt(sum((g ** 2).sum() for g in grads.values()))
+            scale = np.float32(min(1, 5 / (np.sqrt(sum((g ** 2).sum() for g in grads.values())) + 1e-9)))
             for k, g in grads.items():
-                g = g * min(1, 5 / (size + 1e-9))
+                g = g * scale
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.999 * square[k] + 0.001 * g * g
-                self.weights[k] = self.weights[k] - rate * (1 - 0.9 * step / steps) * (mean[k] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
-        self.weights = {k: w.astype(np.float32) for k, w in self.weights.items()}
+                now = rate * (1 - 0.9 * step / steps) / (1 - 0.9 ** step)
+                self.weights[k] = self.weights[k] - now * mean[k] / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
         return float(np.mean(losses[-20:]))
 
     def decode(self, x: np.ndarray) -> np.ndarray:
