@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 ORDER = 4
 # Labelled documents per language that the models and limits are fitted on.
-SAMPLE_DOCS = 1000
+SAMPLE_DOCS = 600
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a worker remembers.
@@ -116,8 +116,11 @@ def kneser_ney(samples: dict[str, list[str]]) -> LanguageModels:
             else:
                 context, suffix = found[n - 1][0][at - 1], found[n - 1][0][at]
             first = starts[at - n] if n else np.zeros(len(at), bool)
-            seen[n].append(np.stack([number[at], context, suffix, weight[at], first.astype(np.uint64),
-                                     np.full(len(at), column, np.uint64)]))
+            # One entry per n-gram of the language, with its weights summed.
+            known, one, row = np.unique(number[at], return_index=True, return_inverse=True)
+            total = np.bincount(row, weight[at], len(known)).astype(np.uint64)
+            seen[n].append(np.stack([known, context[one], suffix[one], total, first[one].astype(np.uint64),
+                                     np.full(len(known), column, np.uint64)]))
     numbers, counts, contexts, suffixes, begins = [], [], [], [], []
     for n in range(ORDER):
         number, context, suffix, weight, first, column = np.concatenate(seen[n], axis=1)
@@ -196,9 +199,12 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     without text or language aren't used.  None if nothing is left.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count()
+    sizes = labelled.groupBy("lang").count().collect()  # one number per language
+    if not sizes:
+        return None
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], sample_docs / row["count"])])
     draw = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    drawn = labelled.join(sizes, "lang").where(draw < sample_docs / F.col("count")).select("lang", "doc_id", "text")
+    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", "doc_id", "text")
     texts: dict[str, list[str]] = {}
     for lang, _, text in sorted(drawn.collect(), key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2])):
         if LETTERS.search(text):
