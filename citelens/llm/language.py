@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelens.llm.text_ids import END_MARKS
+
 ORDER = 4
 # Labelled documents per language that the models and limits are fitted on.
 SAMPLE_DOCS = 600
@@ -69,18 +71,22 @@ class LanguageModels:
 
     def letters(self, text: str) -> np.ndarray:
         """Log probability of each letter of ``text`` (see ``grams``) in each language."""
-        score = before = None
+        found, fits = [], []
         for n, (number, inside) in enumerate(grams(text)):
-            rows = np.where(inside, self.find(n, number), -1)
-            if n == 0:
-                score = np.where(rows[:, None] >= 0, self.scores[0][rows], self.unseen)
-                score[0] = 0
-            else:
-                context = np.concatenate([[-1], before[:-1]])
-                lower = score + np.where((inside & (context >= 0))[:, None], self.backoffs[n][context], 0)
-                score = np.where(rows[:, None] >= 0, self.scores[n][rows], lower)
-            # The space before a word is a context, though not scored there.
-            before = self.find(n, number) if n == 0 else rows
+            # The space before a word is a context, though it isn't scored there.
+            found.append(np.where(inside | (n == 0), self.find(n, number), -1))
+            fits.append(inside)
+        score = np.empty((len(found[0]), len(self.languages)), np.float32)
+        left, rest = np.arange(len(score)), 0.0
+        for n in reversed(range(ORDER)):
+            known = found[n][left] >= 0
+            score[left[known]] = self.scores[n][found[n][left[known]]] + (rest[known] if n < ORDER - 1 else 0)
+            left, rest = left[~known], rest[~known] if n < ORDER - 1 else np.zeros((int((~known).sum()), score.shape[1]))
+            if n:
+                context = found[n - 1][left - 1]
+                seen = fits[n][left] & (context >= 0)
+                rest[seen] += self.backoffs[n][context[seen]]
+        score[left] = self.unseen + rest
         return score
 
     def words(self, words: Sequence[str]) -> np.ndarray:
@@ -165,18 +171,21 @@ class TextScorer:
         """Summed log probabilities by language, and the number of letters and word ends."""
         words = text.split(" ")
         at = list(map(self.rows.get, words))
-        new = [w for w, row in zip(words, at) if row is None]
         total = np.zeros(self.table.shape[1])
-        if new:
+        if None in at:
+            # Marks don't count, so a word is known with and without them.
+            new = [w.rstrip(END_MARKS) for w, row in zip(words, at) if row is None]
+            at = [row for row in at if row is not None]
+            again = list(map(self.rows.get, new))
+            at += [row for row in again if row is not None]
+            new = [w for w, row in zip(new, again) if row is None]
             for k in range(0, len(new), 20_000):
                 some = new[k:k + 20_000]
                 scored = self.models.words(some)
                 total += scored.sum(axis=0)
-                for word, score in zip(some, scored):
-                    if len(self.rows) < ROOM and len(word) < 40 and word not in self.rows:
-                        self.table[len(self.rows)] = score
-                        self.rows[word] = len(self.rows)
-            at = [row for row in at if row is not None]
+                kept = {w: k for k, w in enumerate(some) if len(w) < 40} if len(self.rows) < ROOM - len(some) else {}
+                self.table[len(self.rows):len(self.rows) + len(kept)] = scored[list(kept.values())]
+                self.rows.update(zip(kept, range(len(self.rows), len(self.rows) + len(kept))))
         return total + self.table[np.array(at, np.int64)].sum(axis=0, dtype=float)
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:

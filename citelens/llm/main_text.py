@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelens.llm.stored import drawn
+
 # Comments, then tags with their attributes (a quoted value may hold ">"), then whatever else starts like a tag.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*+>?""", re.S)
 # Elements whose content is no markup.
@@ -123,10 +125,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
 
 
 def fit_tag_costs(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Costs learned from up to ``sample_pages`` of ``pages`` (page_id, html) that have one article element."""
-    labelled = pages.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1)
-    drawn = labelled.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages)
-    return tag_costs([row.html for row in drawn.collect()])
+    """Costs learned from about ``sample_pages`` rows of ``pages`` (page_id, html): those with one article element."""
+    sample = drawn(pages.select("page_id", "html"), "page_id", sample_pages)
+    return tag_costs([row.html for row in sample.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1).collect()])
 
 
 def main_texts(pages: DataFrame, costs: dict[str, float]) -> DataFrame:

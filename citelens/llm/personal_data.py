@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelens.llm.char_tagger import CharTagger
+from citelens.llm.stored import drawn
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -31,7 +32,7 @@ SIGN = re.compile(r"[0-9@]")
 
 WINDOW = 96
 HALF = WINDOW // 2
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 12_000
 # Character codes: one for each ASCII mark, and one each for letters by case, digits, white space and the rest.
 CODES = np.array([ord(" ") if chr(c).isspace() else ord("0") if chr(c).isdigit() else ord("A") if chr(c).isupper()
                   else ord("a") if chr(c).isalpha() else c for c in range(128)] + [1], np.int64)
@@ -108,14 +109,14 @@ def disguised(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
 
 
 def fit_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 300) -> CharTagger | None:
-    """Train on up to ``sample_docs`` texts of ``docs`` that hold a digit or an "@", labelled by the patterns.
+    """Train on about ``sample_docs`` rows of ``docs`` (doc_id, text), labelled by the patterns.
 
-    None if there is no such text.
+    Only texts that hold a digit or an "@" teach anything; None if there is
+    no such text.
     """
-    drawn = (docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order"))
-             .orderBy("order").limit(sample_docs).collect())
+    sample = drawn(docs.select("doc_id", "text"), "doc_id", sample_docs).where(F.col("text").rlike("[0-9@]")).collect()
     inputs, tags = [], []
-    for row in sorted(drawn, key=lambda r: r.order):
+    for row in sorted(sample, key=lambda r: (r.doc_id or 0, r.text)):
         plain = pattern_spans(row.text)
         for text, spans in [(row.text, plain)] + [disguised(row.text, plain)] * bool(plain):
             codes = character_codes(text)
