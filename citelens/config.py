@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,16 +48,10 @@ def work_area(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/citelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df):
-    """Spread rows over all cores before a CPU-heavy stage when the input has fewer splits.
+def lasting_area(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder of job ``name`` over input ``folder``: the same in every run.
 
-    A large scan already has at least as many splits as cores and is left
-    as it is (no shuffle); a small input stored in few files would
-    otherwise parse in a handful of tasks.
+    Stream positions and stored results live here, so a later run goes on
+    where the last one stopped.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return f"{checkpoint_root(spark)}/citelens/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"

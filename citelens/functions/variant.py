@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 _ids = itertools.count()
 
 
@@ -82,3 +85,15 @@ def texts(v: str, *keys: str, default: str | None = "''") -> str:
 def dollar_values(v: str) -> str:
     """The ``$`` text of every element of an object-or-list field."""
     return texts(v, "$")
+
+
+def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: ``text`` as a variant, or NULL unless it is exactly one JSON value.
+
+    The parser ignores what follows the first value; read as the items of a
+    list, further text shows.
+    """
+    listed = df.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return listed.withColumn(name, F.expr(
+        "CASE WHEN try_variant_get(_listed, '$[1]', 'variant') IS NULL THEN try_variant_get(_listed, '$[0]', 'variant') END"
+    )).drop("_listed")

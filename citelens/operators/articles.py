@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens import config
@@ -84,10 +84,26 @@ def pending_listings(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return pending_work(requests, pg.listing_pages(pages), ["subject", "year"])
 
 
+def listing_work(pages: DataFrame, requests: DataFrame, host: str = "https://journal.example.org",
+                 date_range: bool = True) -> DataFrame:
+    """Search address and output file of every listing request, and whether it is still to be fetched."""
+    def escaped(c: Column) -> Column:
+        return F.replace(F.url_encode(c), F.lit("+"), F.lit("%20"))
+
+    url = F.concat(F.lit(f"{host}/search?article_type=research&subject="), escaped(F.col("subject")), F.lit("&order=relevance"))
+    if date_range:
+        year = F.col("year").cast("string")
+        url = F.concat(url, F.lit("&date_range="), escaped(F.concat_ws("-", year, year)))
+    open_work = pending_listings(pages, requests).withColumn("pending", F.lit(True))
+    return requests.join(open_work, ["subject", "year"], "left").select(
+        "subject", "year", url.alias("url"), F.format_string("research_%s_%d.json", "subject", "year").alias("file_name"),
+        F.coalesce("pending", F.lit(False)).alias("pending"))
+
+
 def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
     """The latest successful non-empty fetch of each url (largest id on a tie).
 
-    Only url, time and id are read, so page bodies are not scanned here.
+    Page bodies are read only for their length.
     """
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0))
     latest = F.max(F.struct("fetched_at", "fetch_id"))

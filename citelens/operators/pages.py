@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from citelens import config
 from citelens.functions.html import Element, parse_html
 
 # Cards read from each listing page, in document order.
@@ -281,7 +280,7 @@ def article_pages(pages: DataFrame) -> DataFrame:
 def listing_cards(pages: DataFrame, limit: int = CARDS_PER_PAGE) -> DataFrame:
     """Cards of every successful listing page, ``pos`` 0 to ``limit - 1``."""
     listing = listing_pages(pages).select("fetch_id", "subject", "year", "url", "html")
-    return config.spread_for_cpu(listing).mapInArrow(_cards_stage(limit), CARD_SCHEMA)
+    return listing.mapInArrow(_cards_stage(limit), CARD_SCHEMA)
 
 
 def article_details(pages: DataFrame) -> DataFrame:
@@ -291,7 +290,7 @@ def article_details(pages: DataFrame) -> DataFrame:
     projections below leave them out.
     """
     found = article_pages(pages).select("fetch_id", "url", "fetched_at", "html")
-    return config.spread_for_cpu(found).mapInArrow(_details_stage, DETAIL_SCHEMA)
+    return found.mapInArrow(_details_stage, DETAIL_SCHEMA)
 
 
 def usable_details(details: DataFrame) -> DataFrame:
@@ -333,7 +332,7 @@ def article_published_date(details: DataFrame) -> DataFrame:
 def cited_by_counts(pages: DataFrame) -> DataFrame:
     """Citation count of each stored cited-by result page, with its record id."""
     found = pages.where(F.col("url").contains("/citedby") & (F.col("status") == 200)).select("fetch_id", "url", "html")
-    counts = config.spread_for_cpu(found).mapInArrow(_cited_by_stage, CITED_BY_SCHEMA)
+    counts = found.mapInArrow(_cited_by_stage, CITED_BY_SCHEMA)
     return counts.select(
         "fetch_id",
         F.regexp_extract("url", r"[?&]eid=([^&#]*)", 1).alias("record_id"),

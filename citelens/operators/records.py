@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelens import config
 from citelens.functions import variant as V
 from citelens.sources.archives import decode_columns, is_junk, record_id, usable_members
 
@@ -61,11 +60,14 @@ def parse_members(files: DataFrame) -> DataFrame:
     _, text = decode_columns()
     junk = is_junk("name")
     empty = F.octet_length("content") == 0
-    staged = config.spread_for_cpu(files).select(
+    staged = files.select(
         "archive", "name", "year", record_id("name").alias("id"),
         junk.alias("_junk"), empty.alias("_empty"),
-        F.try_parse_json(F.when(~junk & ~empty, text)).alias("_v"),
-    ).withColumn(R, F.expr(f"try_variant_get(_v, '{V.path(ENVELOPE)}', 'variant')"))
+        F.when(~junk & ~empty, text).alias("_text"),
+    )
+    envelope = f"try_variant_get(_v, '{V.path(ENVELOPE)}', 'variant')"
+    staged = V.with_json(staged, F.col("_text"), "_v").drop("_text").withColumn(
+        R, F.expr(f"CASE WHEN {V.is_object(envelope)} THEN {envelope} END"))
     s = V.fresh("s")
     bad_seq = F.expr(f"exists({author_seqs()}, {s} -> {s} IS NULL OR try_cast(trim({s}) AS INT) IS NULL)")
     outcome = (

@@ -75,6 +75,10 @@ def pending_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     return articles.pending_listings(_pages(spark, folder), articles.listing_requests(spark))
 
 
+def listing_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    return articles.listing_work(_pages(spark, folder), articles.listing_requests(spark))
+
+
 def attach_details_job(spark: SparkSession, folder: str) -> DataFrame:
     return articles.attach_details(_cards(spark, folder), _pages(spark, folder))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens import config
+from citelens.functions.columns import day_month_year
 from citelens.operators import features as feat
 from citelens.operators import scoring
 from citelens.sources.messages import Topics, read_messages, write_messages
@@ -57,14 +58,14 @@ def drain_topics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def drain_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole topics from the earliest offset, no stored position; replaces the table."""
-    area = config.work_area(spark, "drain_replay")
+    area = config.lasting_area(spark, "drain_replay", folder)
     decode.raw_features(_messages(spark, folder)).write.mode("overwrite").parquet(f"{area}/features")
     return spark.read.parquet(f"{area}/features")
 
 
 def drain_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental drain with a lasting checkpoint; latest version per paper."""
-    area = config.work_area(spark, "drain_incremental")
+    area = config.lasting_area(spark, "drain_incremental", folder)
     runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint",
                         rejects=f"{area}/rejects")
     latest = runs.latest_stored_features(spark, f"{area}/features")
@@ -78,7 +79,7 @@ def stream_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     the totals are recomputed from the stored table after each run, since a
     new maximum changes every score.
     """
-    area = config.work_area(spark, "stream_to_quarterly")
+    area = config.lasting_area(spark, "stream_to_quarterly", folder)
     runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint",
                         rejects=f"{area}/rejects")
     latest = runs.latest_stored_features(spark, f"{area}/features")
@@ -88,7 +89,7 @@ def stream_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    area = config.work_area(spark, "stream_class_counts")
+    area = config.lasting_area(spark, "stream_class_counts", folder)
     return runs.count_classes(spark, message_topics(folder), f"{area}/versions", f"{area}/checkpoint")
 
 
@@ -113,7 +114,7 @@ def union_feature_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered and streamed features, one row per paper; the streamed version wins."""
     files = feat.clean_features(read_table(spark, folder, PAPER_FEATURES)).select(
         *decode.TYPED_COLUMNS, F.lit("file").alias("origin"), F.lit(0).alias("_rank"))
-    streamed = decode.latest_per_paper(decode.decoded_with_time(_messages(spark, folder))).select(
+    streamed = decode.latest_per_paper(decode.decoded_with_time(_messages(spark, folder), day_month_year)).select(
         *decode.TYPED_COLUMNS, F.lit("stream").alias("origin"), F.lit(1).alias("_rank"))
     cols = ["origin", *decode.TYPED_COLUMNS[1:]]
     both = files.unionByName(streamed)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Operating-system litter found in archives.
 MAC_FORK_FOLDER = "__MACOSX"
@@ -57,20 +59,23 @@ def _bom(prefix_hex: str) -> Column:
     return F.expr(f"substring(content, 1, {n}) = X'{prefix_hex}'")
 
 
+@F.pandas_udf(T.StringType())
+def decode_utf16(content: pd.Series) -> pd.Series:
+    """UTF-16 text behind its byte-order mark; other rows are passed as NULL and cost nothing."""
+    return content.map(lambda c: None if c is None else bytes(c).decode("utf-16", "replace"))
+
+
 def decode_columns(content: str = "content") -> tuple[Column, Column]:
     """``(encoding, text)`` of a byte column; never fails.
 
     A UTF-8 byte-order mark means UTF-8, ``FF FE`` / ``FE FF`` UTF-16 in
     that byte order; otherwise valid UTF-8 is UTF-8 and anything else is
-    read as ISO-8859-1.  The mark is not part of the text.  Only whole
-    UTF-16 code units are decoded; a dangling last byte becomes U+FFFD.
+    read as ISO-8859-1.  The mark is not part of the text.  Whatever UTF-16
+    can't decode becomes U+FFFD.
     """
     c = F.col(content)
-    n = F.octet_length(c)
     utf8_bom, le_bom, be_bom = _bom("EFBBBF"), _bom("FFFE"), _bom("FEFF")
     after_bom8 = F.expr(f"substring({content}, 4)")
-    units = F.expr(f"substring({content}, 3, (octet_length({content}) - 2) - (octet_length({content}) - 2) % 2)")
-    dangling = F.when((n - 2) % 2 == 1, F.lit("\ufffd")).otherwise(F.lit(""))
     as_utf8 = c.cast("string")
     encoding = (
         F.when(utf8_bom, "utf-8")
@@ -80,8 +85,7 @@ def decode_columns(content: str = "content") -> tuple[Column, Column]:
     )
     text = (
         F.when(utf8_bom, F.make_valid_utf8(after_bom8.cast("string")))
-        .when(le_bom, F.concat(F.decode(units, "UTF-16LE"), dangling))
-        .when(be_bom, F.concat(F.decode(units, "UTF-16BE"), dangling))
+        .when(le_bom | be_bom, decode_utf16(F.when(le_bom | be_bom, c)))
         .when(F.is_valid_utf8(as_utf8), as_utf8)
         .otherwise(F.decode(c, "ISO-8859-1"))
     )

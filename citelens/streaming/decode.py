@@ -8,6 +8,8 @@ as a list or a bare string.  Works on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _items_expr(v: str = "_v") -> str:
 
 def parsed(messages: DataFrame) -> DataFrame:
     """Messages with their parsed JSON value ``_v`` (NULL when not JSON)."""
-    return messages.withColumn("_v", F.try_parse_json(message_text()))
+    return V.with_json(messages, message_text(), "_v")
 
 
 def feature_items(messages: DataFrame) -> DataFrame:
@@ -62,10 +64,10 @@ def classes_column() -> Column:
     )
 
 
-def typed_columns() -> list[Column]:
+def typed_columns(read_date: Callable[[Column], Column] = strict_day_month_year) -> list[Column]:
     return [
         _text("id").alias("id"),
-        strict_day_month_year(_text("publicDate")).alias("public_date"),
+        read_date(_text("publicDate")).alias("public_date"),
         F.expr("try_variant_get(o, '$.source', 'double')").alias("source"),
         digits_int(_text("coAuthorship"), trim=False).alias("co_authorship"),
         digits_int(_text("citationCount"), trim=False).alias("citation_count"),
@@ -80,10 +82,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return items.select(*POSITION, "pos", *typed_columns())
 
 
-def decoded_with_time(messages: DataFrame) -> DataFrame:
+def decoded_with_time(messages: DataFrame, read_date: Callable[[Column], Column] = strict_day_month_year) -> DataFrame:
     """Typed features with the message timestamp, for latest-version choices."""
     items = feature_items(messages)
-    return items.select(*POSITION, "timestamp", "pos", *typed_columns())
+    return items.select(*POSITION, "timestamp", "pos", *typed_columns(read_date))
 
 
 def raw_features(messages: DataFrame) -> DataFrame:

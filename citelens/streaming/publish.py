@@ -42,7 +42,8 @@ def article_batches(features: DataFrame, topic: str = "articles", limit: int = B
     exceed the limit.
     """
     papers = dedup_papers(features.where(F.col("source_file").startswith(ARTICLE_FILE_PREFIX)))
-    objects = papers.select(_feature_json(F.col("Class")).alias("obj"))
+    # In id order, so that a repeated task numbers its rows alike.
+    objects = papers.sortWithinPartitions("id").select(_feature_json(F.col("Class")).alias("obj"))
     part = F.spark_partition_id()
     index = F.monotonically_increasing_id() - (part.cast("long") * (1 << 33))
     chunked = objects.select("obj", part.alias("_part"), F.floor(index / limit).alias("_chunk"))

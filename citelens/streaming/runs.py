@@ -124,7 +124,7 @@ def approx_papers_per_topic(spark: SparkSession, topics: Topics, table: str, che
 
     _run(sketches.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
     estimates = _read_batches(spark, table, "topic string, sketch binary, distinct_papers double")
-    return estimates.where(F.col("distinct_papers") > 0).select("topic", "distinct_papers")
+    return estimates.select("topic", "distinct_papers")
 
 
 def tail_messages(spark: SparkSession, topics: Topics, out: str, checkpoint: str,

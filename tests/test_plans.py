@@ -27,7 +27,9 @@ def tables(spark, data_root):
 def test_record_extractors_parse_once(tables, op):
     plan = plan_of(op(records.enveloped(tables["record_files"])))
     assert plan.count("parseJson") == 1
-    assert not any(s in plan for s in PYTHON_STAGES)
+    # The only Python stage decodes the UTF-16 members.
+    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [decode_utf16") == 1
+    assert not any(s in plan for s in PYTHON_STAGES if s != "ArrowEvalPython")
 
 
 def test_citation_join_parses_each_source_once(tables):
