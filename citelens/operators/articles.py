@@ -110,16 +110,6 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
     return ok.groupBy("url").agg(latest.fetch_id.alias("article_fetch_id"))
 
 
-def latest_parsed_fetch_per_url(details: DataFrame) -> DataFrame:
-    """As :func:`latest_fetch_per_url`, over already parsed article pages.
-
-    The parse stage only sees successful non-empty article fetches and
-    carries their time, so no further scan of the page bodies is needed.
-    """
-    latest = F.max(F.struct("fetched_at", "fetch_id"))
-    return details.groupBy("url").agg(latest.fetch_id.alias("article_fetch_id"))
-
-
 def attach_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards paired with the fetch of their article; cards without one are dropped."""
     latest = latest_fetch_per_url(pages).withColumnRenamed("url", "link")
@@ -135,18 +125,18 @@ def checked_article_features(cards: DataFrame, details: DataFrame, spark: SparkS
 
     ``status`` is ``ok`` for a card whose latest page is usable, else the
     reject reason: ``no_page``, ``one_header`` or ``no_date``.  Every
-    article page is parsed once (``details``); cards are paired with their
-    latest page and the small per-page counts are joined back, so page
-    bodies are never shuffled.
+    article page is parsed once (``details``); its small counts are reduced to
+    the latest page of each address and joined to the cards, so page bodies
+    are never shuffled.
 
     A missing references or further-reading section counts 0;
     ``missing_counts=(references, citations)`` gives those counts instead,
     e.g. ``(28, 33)``, the lengths of the placeholder texts older feature
     files were measured from.
     """
-    paired = cards.select(F.col("fetch_id").alias("listing_fetch_id"), "pos", "link", "subject", "year").join(
-        latest_parsed_fetch_per_url(details).withColumnRenamed("url", "link"), "link", "left")
-    facts = details.select(
+    # The latest fetch of each address (largest id on a tie) with its facts.
+    latest = details.groupBy(F.col("url").alias("link")).agg(F.max(F.struct(
+        "fetched_at",
         F.col("fetch_id").alias("article_fetch_id"),
         "n_headers",
         F.try_to_date("published_datetime", "yyyy-MM-dd").alias("public_date"),
@@ -154,13 +144,15 @@ def checked_article_features(cards: DataFrame, details: DataFrame, spark: SparkS
         F.size("cited_by").alias("citation_count"),
         F.size("references").alias("ref_count"),
         "has_references", "has_cited_by",
-    )
+    )).alias("page"))
+    facts = latest.select("link", "page.*")
     if missing_counts is not None:
         refs, cites = missing_counts
         facts = (facts.withColumn("ref_count", F.when(F.col("has_references"), F.col("ref_count")).otherwise(refs))
                  .withColumn("citation_count",
                              F.when(F.col("has_cited_by"), F.col("citation_count")).otherwise(cites)))
-    joined = paired.join(facts.drop("has_references", "has_cited_by"), "article_fetch_id", "left")
+    listed = cards.select(F.col("fetch_id").alias("listing_fetch_id"), "pos", "link", "subject", "year")
+    joined = listed.join(facts, "link", "left")
     status = (F.when(F.col("article_fetch_id").isNull() | F.col("n_headers").isNull(), "no_page")
               .when(F.col("n_headers") < 2, "one_header")
               .when(F.col("public_date").isNull(), "no_date")

@@ -39,10 +39,22 @@ def latest_citation_counts(responses: DataFrame) -> DataFrame:
     return best.where(F.col("_best").isNotNull()).select("doi", F.col("_best.citation_count").alias("citation_count"))
 
 
+def with_citation_count(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """``records`` (archive, name, doi, ...) with the citation count of their DOI.
+
+    A record without a DOI joins under its own name, which matches nothing,
+    so that all of those don't meet in one task.
+    """
+    counts = latest_citation_counts(responses).withColumnRenamed("doi", "_answered")
+    keyed = records.withColumn("_key", F.coalesce("doi", F.concat_ws("/", *rec.MEMBER_KEY)))
+    found = F.col("doi").isNotNull() & (F.col("_key") == F.col("_answered"))
+    return keyed.join(counts, found, "left").drop("_key", "_answered")
+
+
 def attach_citations(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Every record with its DOI and citation count (NULL without an answer)."""
-    dois = rec._per_record(records, doi=rec.doi_expr()).select("id", "doi")
-    return dois.join(latest_citation_counts(responses), "doi", "left").select("id", "doi", "citation_count")
+    dois = rec._per_record(records, doi=rec.doi_expr())
+    return with_citation_count(dois, responses).select("id", "doi", "citation_count")
 
 
 def pending_citation_lookups(records: DataFrame, responses: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def checked_record_features(members: DataFrame, responses: DataFrame,
         classes=rec.subject_classes_expr(),
         doi=rec.doi_expr(),
     )
-    return per.join(latest_citation_counts(responses), "doi", "left").select(
+    return with_citation_count(per, responses).select(
         "archive", "name", "id", "year", "public_date", F.lit(source_weight).alias("source"),
         F.col("co_authorship").cast("int"), F.col("citation_count").cast("int"),
         F.col("ref_count").cast("int"), "classes", F.col("outcome").alias("status"),
@@ -112,7 +124,7 @@ def ingest_profile(members: DataFrame, responses: DataFrame) -> DataFrame:
     """
     outcomes = rec.parse_members(members)
     per = rec._per_record(outcomes, keep=("year", "outcome"), only_enveloped=False, doi=rec.doi_expr())
-    joined = per.join(latest_citation_counts(responses), "doi", "left")
+    joined = with_citation_count(per, responses)
     is_record = F.col("outcome").isin(*rec.ENVELOPED)
 
     def n(cond):

@@ -35,8 +35,12 @@ def prepare_totals(totals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
     rows are then hash-partitioned on ``keys`` once, and the later cell sums
     and windows over supersets of them need no further exchange.
     """
-    present = totals.where(F.col("year").isNotNull() & F.col("quarter").isNotNull() & F.col("class_code").isNotNull())
-    return present.distinct().repartition(*keys)
+    return distinct_totals(totals).repartition(*keys)
+
+
+def distinct_totals(totals: DataFrame) -> DataFrame:
+    """``totals`` without rows that lack a period or class, and without repeats."""
+    return totals.where(F.col("year").isNotNull() & F.col("quarter").isNotNull() & F.col("class_code").isNotNull()).distinct()
 
 
 def cell_totals(totals: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
@@ -158,9 +162,11 @@ def merge_trends(totals: DataFrame, recompute_cumulative: bool = False) -> DataF
 
 
 def yearly_scores(totals: DataFrame, keys: Sequence[str] = ("origin", "class_code")) -> DataFrame:
-    """Total score per (keys, year), NULLs ignored and an all-NULL sum 0."""
-    present = prepare_totals(totals, keys)
-    return present.groupBy(*keys, "year").agg(
+    """Total score per (keys, year), NULLs ignored and an all-NULL sum 0.
+
+    Summed where the repeats were removed, so only partial sums meet under the few keys.
+    """
+    return distinct_totals(totals).groupBy(*keys, "year").agg(
         _round(F.coalesce(F.sum("total_score"), F.lit(0.0))).alias("total_score")
     )
 
