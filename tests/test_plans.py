@@ -2,7 +2,7 @@
 
 import pytest
 
-from citelens.operators import citations, pages, records, scoring, trends
+from citelens.operators import articles, citations, pages, records, scoring, trends
 from citelens.streaming import decode
 
 PYTHON_STAGES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow", "MapInPandas")
@@ -62,6 +62,13 @@ def test_pages_parse_in_one_arrow_stage(tables):
     assert plan.count("MapInArrow") == 1
 
 
+def test_article_features_parse_each_page_once(spark, tables):
+    fetches = tables["page_fetches"]
+    features = articles.checked_article_features(pages.listing_cards(fetches), pages.article_details(fetches), spark)
+    # One stage for the listing pages, one for the article pages.
+    assert plan_of(features).count("MapInArrow") == 2
+
+
 def test_command_line_runner_finds_jobs(spark, data_root, scratch):
     from citelens.plans import run
 
