@@ -6,8 +6,10 @@ function (now and then a second one), and the document goes to the child
 named by its shingle with the smallest hash value.  Similar sets choose the
 same children most of the time, unrelated ones part at once.  Small nodes are
 compared exhaustively; larger ones are branched further, and their members
-are also compared with one of them, so that a large family of copies stays
-connected without comparing all its pairs.  Links are confirmed on full sets.
+are also compared with one of them, which connects most large families of
+copies without comparing all their pairs.  Where a node stays large and its
+members unconnected, they are compared block against block.  Links are
+confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -20,17 +22,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelens.llm.components import connected_components
+from citelens.llm.components import connected_components, local_roots
 from citelens.llm.stored import stored
 
 WORDS = 5
 HASHES = 64
 TREES = 8
-# Levels whose nodes are looked at: a larger node is replaced by those of the next level.
-LEVELS = (2, 4, 8)
+# Levels whose nodes are looked at: a larger node is replaced by those of the next level, or at the last compared whole.
+LEVELS = (2, 4)
 SMALL_NODE = 12
 # Texts compared with one hub in a row.
 HUB_TEXTS = 256
+# Shingles in a block of texts; each text counts as so many more, which bounds their number.
+BLOCK_SHINGLES = 1 << 20
+TEXT_WEIGHT = 512
+# Shingles of more texts than this are counted by matrix products, so many at a time.
+FEW_TEXTS = 64
+COLUMNS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,11 +130,12 @@ def profiles(docs: DataFrame, similarity: float) -> DataFrame:
         profile, "doc_id long, n_shingles long, digest binary, " + ", ".join(f"nodes{v} array<long>" for v in LEVELS))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (hub, other) of ``sets`` (id and nodes by level) that met in a tree.
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (hub, other) of ``sets`` (id and nodes by level) that met in a tree, and (node, id) of crowded nodes.
 
     Hubs come first in one random order of all documents, so the members of
-    a large family share few of them.
+    a large family share few of them.  Crowded nodes are those still large at
+    the last level, whose members have met their hub only.
     """
     rank = F.struct(F.xxhash64("id").alias("order"), F.col("id"))
     found, left = [], sets
@@ -138,12 +147,12 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         small = members.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
         found.append(small.select(F.posexplode("docs").alias("at", "hub"), "docs")
                      .select("hub", F.explode(F.expr("slice(docs, at + 2, size(docs))")).alias("other")).where("hub <> other"))
-        large = members.where(F.col("size") > SMALL_NODE).select(F.col("doc.id").alias("id")).distinct()
+        large = members.where(F.col("size") > SMALL_NODE).select("node", F.col("doc.id").alias("id")).distinct()
         left = sets.join(large, "id", "left_semi")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.select(F.col("hub.id").alias("hub"), F.col("other.id").alias("other")).distinct()
+    return pairs.select(F.col("hub.id").alias("hub"), F.col("other.id").alias("other")).distinct(), large
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -180,6 +189,69 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFram
     return meeting.mapInArrow(confirm, "a long, b long")
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of ``sets`` share, in row a and column b for a < b."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    column = np.where(counts > FEW_TEXTS, np.cumsum(counts > FEW_TEXTS) - 1, -1)[item]
+    for first in range(0, column.max(initial=-1) + 1, COLUMNS):
+        part = (column >= first) & (column < first + COLUMNS)
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owners[part], column[part] - first] = 1
+        shared += holds @ holds.T
+    rare = np.flatnonzero((counts[item] > 1) & (column < 0))
+    rare = rare[np.argsort(item[rare], kind="stable")]
+    item, owners = item[rare], owners[rare]
+    for step in range(1, FEW_TEXTS):
+        same = np.flatnonzero(item[step:] == item[:-step])
+        if not len(same):
+            break
+        np.add.at(shared, (owners[same], owners[same + step]), 1)
+    return shared
+
+
+def crowded_links(crowded: DataFrame, groups: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different ``groups`` (id, component) within ``crowded`` nodes (node, id).
+
+    All members of a node are compared, except those of its largest group
+    with each other if that fills more than a block.  ``sizes`` holds id and
+    n_shingles.  A task returns each text's link to the first one it is
+    connected with, not all confirmed pairs.
+    """
+    members = stored(crowded.join(groups, "id", "left").join(sizes, "id").select(
+        "node", "id", F.coalesce("component", "id").alias("component"),
+        (F.col("n_shingles") + TEXT_WEIGHT).alias("weight")), "crowded-nodes")
+    parts = members.groupBy("node", "component").agg(F.sum("weight").alias("weight"))
+    nodes = parts.groupBy("node").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"),
+                                      F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    # Blocks of the largest group are numbered behind those of all others, and don't meet each other.
+    own = F.when(F.col("main.weight") > BLOCK_SHINGLES, F.col("main.weight")).otherwise(0)
+    nodes = nodes.select("node", F.when(own > 0, F.col("main.component")).alias("main"),
+                         F.ceil((F.col("weight") - own) / BLOCK_SHINGLES).alias("others"),
+                         F.ceil(own / BLOCK_SHINGLES).alias("mains"))
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    placed = members.join(nodes, "node").withColumn("block", F.when(
+        in_main, F.col("others") + F.pmod(F.xxhash64("id"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("id"), F.col("others"))))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    meeting = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last))).where(
+        "with <> block or others + mains = 1").select(
+        "node", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "component", F.col("id").alias("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [shingles(text.as_py()) for text in group["text"]]
+        ids, known = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        count, shared = np.array([len(s) for s in sets]), overlaps(sets)
+        near = 100 * shared >= percent * (count[:, None] + count[None, :] - shared)
+        a, b = np.nonzero(np.triu(near & (known[:, None] != known[None, :]), 1))
+        root = local_roots(len(ids), a, b)
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
+
+    return meeting.join(texts, "doc_id").groupBy("node", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of ``docs`` (doc_id, text) by shared five-word shingles: one row per row.
 
@@ -192,9 +264,12 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = stored(profiles(docs, percent / 100), "shingle-profiles")
     nodes = [f"nodes{v}" for v in LEVELS]
     sets = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in nodes]), "distinct-sets")
-    links = confirmed_links(candidate_pairs(sets), docs, percent)
-    groups = connected_components(links).withColumnRenamed("node", "id")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), *[F.first(c).alias(c) for c in nodes]), "distinct-sets")
+    pairs, crowded = candidate_pairs(sets)
+    groups = connected_components(confirmed_links(pairs, docs, percent)).withColumnRenamed("node", "id")
+    more = stored(crowded_links(crowded, groups, docs, sets.select("id", "n_shingles"), percent), "crowded-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(more)).withColumnRenamed("node", "id")
     classes = sets.select("digest", "id").join(groups, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -55,6 +55,27 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_near_the_original_only_stay_with_it(spark, monkeypatch):
+    base, texts = words(1, 400).split(), []
+    for k in range(500):  # each copy has edits of its own: 0.89 to the original, 0.79 to the others
+        own = list(base)
+        for place in random.Random(k).sample(range(5, 395, 6), 5):
+            own[place] = f"edit{k}"
+        texts.append(" ".join(own))
+    texts.insert(250, " ".join(base))
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCS)
+    for block in (near_copies.BLOCK_SHINGLES, 200_000):
+        monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
+        assert {r.component_id for r in near_copies.near_copies(docs, percent=85).collect()} == {0}
+
+
+def test_overlaps_match_set_intersections():
+    rng = random.Random(5)
+    sets = [{rng.randrange(30) if rng.random() < 0.5 else rng.randrange(2000) for _ in range(rng.randint(0, 60))} for _ in range(150)]
+    found = near_copies.overlaps([near_copies.np.array(sorted(s), "uint64") for s in sets])
+    assert all(found[a, b] == len(sets[a] & sets[b]) for b in range(150) for a in range(b))
+
+
 def test_patterns_match_plain_expressions():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
