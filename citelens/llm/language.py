@@ -3,7 +3,7 @@
 The models are interpolated Kneser-Ney n-gram models over the letters of a
 word (white space marks its ends), fitted on a bounded sample of labelled
 texts.  A text gets the language of lowest cross-entropy per letter, and is
-rejected if it fits even that one no better than texts in other languages do.
+rejected if it fits even that one worse than texts held back from training do.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ ORDER = 4
 # Labelled documents per language that the models and limits are fitted on.
 SAMPLE_DOCS = 600
 UNKNOWN = "und"
+# Standard deviation of a letter's log probability, rounded up.
+LETTER_SPREAD = 2.0
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a worker remembers.
 ROOM = 500_000
@@ -59,9 +61,8 @@ class LanguageModels:
     scores: list[np.ndarray]
     backoffs: list[np.ndarray]
     unseen: np.ndarray
-    # Cross-entropy of texts in other languages, and how far short texts stray.
-    foreign: np.ndarray | None = None
-    spread: np.ndarray | None = None
+    # Highest cross-entropy of a long text in each language.
+    limits: np.ndarray | None = None
 
     def find(self, n: int, wanted: np.ndarray) -> np.ndarray:
         """Rows of n-gram numbers, or -1."""
@@ -196,7 +197,8 @@ class TextScorer:
         best = int(np.argmax(total[:-1]))
         entropy = -total[best] / total[-1]
         m = self.models
-        far = m.foreign is not None and entropy > m.foreign[best] + m.spread[best] / np.sqrt(total[-1])
+        # The mean over few letters strays further.
+        far = m.limits is not None and entropy > m.limits[best] + LETTER_SPREAD / np.sqrt(total[-1])
         return m.languages[best], float(1 / np.exp(total[:-1] - total[best]).sum()), bool(far)
 
 
@@ -204,8 +206,10 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     """Fit models on ``labelled`` (doc_id, text, lang), about ``sample_docs`` documents per language.
 
     Documents are drawn by a hash of their id; a language with fewer gives
-    all.  Every fifth is held back to set the limits for rejection.  Rows
-    without text or language aren't used.  None if nothing is left.
+    all.  Every fifth is held back to set the limits for rejection; a language
+    with fewer than five has none to spare, and rejects only what fits no
+    better than random letters.  Rows without text or language aren't used.
+    None if nothing is left.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().collect()  # one number per language
@@ -224,13 +228,16 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     scorer = TextScorer(models)
     totals = {lang: np.array([scorer.total(t) for t in own[::5]]) for lang, own in texts.items()}
     entropy = {lang: -t[:, :-1] / t[:, -1:] for lang, t in totals.items()}
-    models.foreign = np.full(len(texts), np.log(len(models.numbers[0]) + 1))
-    models.spread = np.zeros(len(texts))
+    models.limits = np.full(len(texts), np.log(len(models.numbers[0]) + 1))
+    typical, strays = {}, 0.0
     for k, lang in enumerate(models.languages):
-        if others := [e[:, k] for other, e in entropy.items() if other != lang]:
-            models.foreign[k] = np.median(np.concatenate(others))
-        own = entropy[lang][:, k]
-        models.spread[k] = ((own - np.median(own)) * np.sqrt(totals[lang][:, -1])).max()
+        # Texts that fit another language better may be labelled wrongly.
+        own = entropy[lang][entropy[lang].argmin(axis=1) == k, k]
+        if len(texts[lang]) >= 5 and len(own):
+            typical[k] = np.median(own)
+            strays = max(strays, own.max() - typical[k])
+    for k, entropy_of_most in typical.items():
+        models.limits[k] = entropy_of_most + strays
     return models
 
 

@@ -29,6 +29,17 @@ def test_language_models_tell_languages_apart_and_reject_the_rest(spark):
     assert language.identified(docs.limit(0), language.fit_languages(docs.limit(0))).count() == 0
 
 
+def test_an_unknown_language_in_the_same_letters_is_rejected(spark):
+    rows = []
+    for k in range(180):
+        own = words(1000 + k % 3, 150).split()
+        rows.append((k, " ".join(random.Random(k).choices(own, k=60)), ("one", "two", None)[k % 3], None, None))
+    docs = spark.createDataFrame(rows, DOCS)
+    models = language.fit_languages(docs.where("doc_id < 120"))
+    found = language.identified(docs.where("doc_id >= 120"), models).collect()
+    assert [r.lang_rejected for r in found] == [r.lang is None for r in found]
+
+
 def test_near_copies_match_all_pairs(spark):
     rng, texts = random.Random(4), [None, "", " \n", "Two words", "two  WORDS", "x"]
     for family in range(12):
