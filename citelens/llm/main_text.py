@@ -26,11 +26,12 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^
 # Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 NEVER_CONTENT = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object"}
-# Parts of class, id and role values that name page furniture, adverts, notices and reader comments.
+# Whole names in class, id and role values of page furniture, adverts, notices and reader comments.  Longer names such as
+# "has-sidebar" may belong to the frame around an article; there the costs of tags decide.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|"
-    r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|\s)", re.I)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -45,9 +46,39 @@ BREAK = "<>"
 SAMPLE_PAGES = 1000
 
 
+def raw_end(page: str, name: str, at: int) -> int:
+    """Where the element ``name`` ends whose content, no markup, begins at ``at``."""
+    end = re.compile(rf"</{re.escape(name)}[\s/>]", re.I).search(page, at)
+    close = page.find(">", end.start()) if end else -1
+    return close + 1 if close >= 0 else len(page)
+
+
+def frames(page: str) -> set[int]:
+    """Starts of the elements around the page's ``main`` element or, without one, its first ``article``."""
+    at, around, unclosed = 0, None, {}
+    for tag in MARKUP.finditer(page):
+        name = (tag[2] or "").lower()
+        if tag.start() < at or not name:
+            continue
+        if tag[1]:
+            if unclosed.get(name):
+                unclosed[name].pop()
+        elif name in RAW:
+            at = raw_end(page, name, tag.end())
+        else:
+            if name == "main" or name == "article" and around is None:
+                around = {start for starts in unclosed.values() for start in starts}
+            if name == "main":
+                break
+            if name not in VOID and not tag[3].endswith("/"):
+                unclosed.setdefault(name, []).append(tag.start())
+    return around or set()
+
+
 def parts(page: str) -> Iterator[tuple[str, str]]:
     """("text", text) and ("<name" or "</name", "") in page order, without what never is content."""
     at, skipped, depth, inside = 0, "", 0, 0
+    around = frames(page)
     for tag in MARKUP.finditer(page):
         if tag.start() < at:
             continue
@@ -67,14 +98,12 @@ def parts(page: str) -> Iterator[tuple[str, str]]:
             continue
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
-        if not closing and name not in VOID and (
+        if not closing and name not in VOID and tag.start() not in around and (
                 name in NEVER_CONTENT or name == "header" and not inside
                 or name not in ("html", "body", "article", "main") and tag[3]
                 and any(FURNITURE.search(a or b or c) for a, b, c in NAMING.findall(tag[3]))):
             if name in RAW:
-                end = re.compile(rf"</{re.escape(name)}[\s/>]", re.I).search(page, at)
-                close = page.find(">", end.start()) if end else -1
-                at = close + 1 if close >= 0 else len(page)
+                at = raw_end(page, name, at)
             elif not tag[3].endswith("/"):
                 skipped, depth = name, 1
             if name not in RAW:

@@ -130,6 +130,13 @@ def test_main_text_is_the_article(spark):
     assert long.count("\nword") == 20_000
 
 
+@pytest.mark.parametrize("frame", ['div class="site-content has-sidebar"', 'div class="layout no-sidebar"', 'div class="widget"', "form"])
+def test_the_frame_around_an_article_is_kept(frame):
+    page = PAGE.format("<p>end").replace("<article>", f"<{frame}><article>").replace("</article>", f"</article></{frame.split()[0]}>")
+    costs = main_text.tag_costs([PAGE])
+    assert main_text.main_text(page, costs) == "A & B\none two\nthree four\nend"
+
+
 @pytest.mark.parametrize("digits, good", [("4111111111111111", True), ("4111111111111112", False)])
 def test_luhn(digits, good):
     assert personal_data.passes_luhn(digits) == good
