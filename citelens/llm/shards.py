@@ -3,7 +3,8 @@
 Pass one scatters records by a seeded hash into buckets that fit in a task's
 memory; pass two puts each bucket into random order (Fisher-Yates) and writes
 it behind the buckets before it.  Every record's place is decided by the seed
-and the data alone, so a repeated task writes the same rows.
+and the data alone, so a repeated task writes the same rows.  Only equal
+records too many for a bucket are told apart by their place in a stored copy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelens.llm.stored import stored
+
 BUCKET_BYTES = 32 << 20
 
 
@@ -30,15 +33,23 @@ def shuffle_into_shards(records: DataFrame, shards: int = 16, seed: int = 17, ke
     """``records`` (``key``, text and any other columns) with ``shard`` and ``slot``.
 
     Shard sizes differ by one row at most, and ``slot`` numbers the rows of a
-    shard from 0 in their random order.  ``key`` should tell records apart:
-    rows that share a key share a bucket.  Null keys count as one key.  The
-    driver gets one number per bucket, 8 bytes for ``bucket_bytes`` of text.
-    Existing columns ``shard`` and ``slot`` are replaced.
+    shard from 0 in their random order.  Rows may share a ``key`` or have
+    none.  The driver gets one number per bucket, 8 bytes for ``bucket_bytes``
+    of text.  Existing columns ``shard`` and ``slot`` are replaced.
     """
-    records = records.drop("shard", "slot", "_bucket")
+    records = records.drop("shard", "slot", "_bucket", "_tie", "_row")
+    schema = T.StructType([*records.schema.fields, T.StructField("shard", T.IntegerType()),
+                           T.StructField("slot", T.LongType())])
+    tie = F.xxhash64(*[F.col(f.name) for f in records.schema.fields if not isinstance(f.dataType, T.MapType)])
+    # Row numbers are written down: a repeated task must not deal them anew.
+    records = stored(records.withColumns({"_tie": tie, "_row": F.monotonically_increasing_id()}), "records")
+    many = records.groupBy("_tie").agg(F.count(F.lit(1)).alias("_rows"), F.sum(text_size()).alias("_size")).where(
+        (F.col("_rows") > 1) & (F.col("_size") > bucket_bytes // 4))
+    many = stored(many.select("_tie", F.lit(True).alias("_many")), "equal-records")
+    records = records.join(F.broadcast(many), "_tie", "left")
     rows, size = records.agg(F.count(F.lit(1)), F.sum(text_size())).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), key, "_tie", F.when(F.col("_many"), F.col("_row"))), F.lit(buckets)).cast("int")
     counts = dict(records.groupBy(bucket.alias("b")).count().collect())
     starts = np.array([0, *accumulate(counts.get(b, 0) for b in range(buckets))], np.int64)
     # First place of each shard in the order of all records.
@@ -46,20 +57,16 @@ def shuffle_into_shards(records: DataFrame, shards: int = 16, seed: int = 17, ke
 
     def order(bucket: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         number = bucket[0].as_py()
-        group = group.drop_columns(["_bucket"])
         # A defined order first: arrival differs from run to run.
-        sorted_rows = pc.sort_indices(group.select([key, "_tie"]), [(key, "ascending"), ("_tie", "ascending")])
+        sorted_rows = pc.sort_indices(group.select([key, "_tie", "_row"]), [(c, "ascending") for c in (key, "_tie", "_row")])
         mixed = np.random.default_rng([seed, number]).permutation(len(group))
         place = starts[number] + np.arange(len(group))
         shard = np.searchsorted(firsts, place, side="right") - 1
-        return (group.drop_columns(["_tie"]).take(sorted_rows.take(pa.array(mixed)))
+        return (group.select(schema.names[:-2]).take(sorted_rows.take(pa.array(mixed)))
                 .append_column("shard", pa.array(shard, pa.int32()))
                 .append_column("slot", pa.array(place - firsts[shard], pa.int64())))
 
-    schema = T.StructType([*records.schema.fields, T.StructField("shard", T.IntegerType()),
-                           T.StructField("slot", T.LongType())])
-    tie = F.xxhash64(*[F.col(f.name) for f in records.schema.fields if not isinstance(f.dataType, T.MapType)])
-    return records.withColumns({"_tie": tie, "_bucket": bucket}).groupBy("_bucket").applyInArrow(order, schema)
+    return records.withColumn("_bucket", bucket).drop("_many").groupBy("_bucket").applyInArrow(order, schema)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

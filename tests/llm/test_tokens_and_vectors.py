@@ -89,6 +89,14 @@ def test_shards_hold_every_row_once(docs):
     assert shards.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_key_are_mixed_with_the_others(spark):
+    rows = [(None, f"text {k}") for k in range(300)] + [(7, "the same")] * 300
+    found = shards.shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4, bucket_bytes=500).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, t) for i, t in rows)
+    order = [r.doc_id for r in sorted(found, key=lambda r: (r.shard, r.slot))]
+    assert sum(a != b for a, b in zip(order, order[1:])) > 200
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)
