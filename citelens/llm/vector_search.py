@@ -130,7 +130,7 @@ def top_scores(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame
         bars = meet(bounds.withColumn("step", F.lit(step).cast("long")), histogram, "query_id long, bar long, n long")
         bars = bars.groupBy("query_id", "bar").agg(F.sum("n").alias("n")).withColumn("down_to", F.sum("n").over(from_top))
         # The highest bar with k scores down to it; without one there are fewer than k, and all count.
-        reached = bars.join(bounds, "query_id").groupBy("query_id", "low", "above").agg(
+        reached = bounds.join(bars, "query_id", "left").groupBy("query_id", "low", "above").agg(
             F.max(F.when(F.col("above") + F.col("down_to") >= k, F.struct("bar", "n", "down_to"))).alias("at"))
         bounds = stored(reached.select(
             "query_id", (F.col("low") + F.coalesce(F.col("at.bar"), F.lit(0)) * step).alias("low"),

@@ -120,6 +120,12 @@ def test_top_scores_match_brute_force(vectors):
     assert vector_search.top_scores(vector_search.integer_vectors(table.limit(0)), F.lit(True)).count() == 0
 
 
+def test_top_scores_of_a_small_table_are_all_returned(spark):
+    table = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(5)], "vec_id long, embedding array<double>")
+    found = vector_search.top_scores(vector_search.integer_vectors(table), F.col("vec_id") == 2).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [4, 3, 1, 0]
+
+
 def test_similar_vectors_match_brute_force(vectors):
     rows, table = vectors
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows
