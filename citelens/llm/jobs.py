@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import (byte_pairs, language, main_text, near_copies, packing, personal_data, shards, token_matrix,
-                          vector_groups, vector_search)
+from citelens.llm import (byte_pairs, common_lines, language, main_text, near_copies, packing, personal_data, shards,
+                          target_sampling, token_matrix, vector_groups, vector_search)
 from citelens.llm.stored import stored
 from citelens.llm.text_ids import tokenizer_file
 from citelens.sources.tables import read_table
@@ -76,3 +76,15 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail, IP, card and phone spans of every document."""
     docs = read_table(spark, folder, "documents")
     return personal_data.found_personal_data(docs, personal_data.fit_tagger(docs))
+
+
+def target_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents that is drawn towards the words of the benchmark texts, with every score."""
+    return target_sampling.draw_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def common_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as a digest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return common_lines.without_common_lines(docs, digest=True).select(
+        "doc_id", "n_lines", "n_dropped", F.col("text").alias("kept_sha256"))
