@@ -25,22 +25,21 @@ SCORE_DECIMALS = 4
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+    """Shared folder for checkpoints and job outputs: the same one in every call.
 
-    Uses ``spark.checkpoint.dir`` from the session.  Only a local session
-    without that setting gets a fresh private folder, so tests and
-    single-machine runs work; a cluster must name a shared folder.
+    Uses ``spark.checkpoint.dir`` from the session, else the folder given to
+    ``setCheckpointDir``.  Only a local session with neither gets a fresh
+    private folder, so tests and single-machine runs work; a cluster must
+    name a shared folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="citelens-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="citelens-"))
+    # Spark keeps its checkpoints in a folder of its own below the one it was given.
+    return (root or context.getCheckpointDir().rstrip("/").rpartition("/")[0]).rstrip("/")
 
 
 def work_area(spark: SparkSession, name: str) -> str:

@@ -11,11 +11,12 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelens.sources.files import file_system
+
 # Operating-system litter found in archives.
 MAC_FORK_FOLDER = "__MACOSX"
 FINDER_FILE = ".DS_Store"
@@ -108,7 +109,7 @@ CHUNK_SCHEMA = "year int, path string, first long, last long"
 
 
 def _open(path: str):
-    fs, local = pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else "file://" + path)
+    fs, local = file_system(path)
     return fs.open_input_file(local)
 
 

@@ -8,6 +8,13 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 
 
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``path`` (local when it names none) and the path in it."""
+    if path.startswith(("/", "file:")):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(path)
+
+
 def stream_json_arrays(folder: str, name_format: str):
     """A ``mapInArrow`` function writing sorted ``(subject, year, ..., card)`` rows as JSON arrays.
 
@@ -18,7 +25,7 @@ def stream_json_arrays(folder: str, name_format: str):
     target = folder.rstrip("/")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+        fs, base = file_system(target)
         fs.create_dir(base, recursive=True)
         key, out, count = None, None, 0
         names, counts = [], []
