@@ -87,13 +87,22 @@ def dollar_values(v: str) -> str:
     return texts(v, "$")
 
 
+# The parser gives NULL for values above 128 MiB, and a value can take three times the room of its text.
+PARSED_TEXT_BYTES = 40 << 20
+
+
 def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add ``name``: ``text`` as a variant, or NULL unless it is exactly one JSON value.
 
-    The parser ignores what follows the first value; read as the items of a
-    list, further text shows.
+    The parser ignores what follows the first value, so the text is read as
+    the first of two items; only if the second one, a hash of the text, is
+    found behind it, was all of it read.  An object may repeat a key; the last value
+    counts.  For that, the session's ``spark.sql.variant.allowDuplicateKeys``
+    is switched on.
     """
-    listed = df.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = df.withColumn("_json", text).withColumn("_end", F.xxhash64("_json").cast("string")).withColumn(
+        "_listed", F.try_parse_json(F.concat(F.lit("["), F.col("_json"), F.lit(',"'), F.col("_end"), F.lit('"]'))))
     return listed.withColumn(name, F.expr(
-        "CASE WHEN try_variant_get(_listed, '$[1]', 'variant') IS NULL THEN try_variant_get(_listed, '$[0]', 'variant') END"
-    )).drop("_listed")
+        "CASE WHEN try_variant_get(_listed, '$[1]', 'string') = _end THEN try_variant_get(_listed, '$[0]', 'variant') END"
+    )).drop("_json", "_end", "_listed")

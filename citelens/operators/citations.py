@@ -17,11 +17,14 @@ from citelens.functions.columns import digits_int, empty_as_blank_class
 from citelens.operators import records as rec
 
 COUNT_PATH = V.path("search-results", "entry", 0, "citedby-count")
+COUNT_PATH_IN_TEXT = "$.search-results.entry[0].citedby-count"
 
 
 def response_counts(responses: DataFrame) -> DataFrame:
     """``doi, fetched_at, citation_count`` of status-200 responses (count NULL when unusable)."""
-    count_text = F.expr(f"try_variant_get(try_parse_json(body), '{COUNT_PATH}', 'string')")
+    # A body above the parser's limit is searched for the count alone.
+    count_text = F.expr(f"CASE WHEN octet_length(body) > {V.PARSED_TEXT_BYTES} THEN get_json_object(body, '{COUNT_PATH_IN_TEXT}') "
+                        f"ELSE try_variant_get(try_parse_json(body), '{COUNT_PATH}', 'string') END")
     # The text is its own column: used twice below, it stays one evaluation.
     texts = responses.where(F.col("status") == 200).select("doi", "fetched_at", count_text.alias("_count"))
     return texts.select("doi", "fetched_at", digits_int("_count", trim=False).alias("citation_count"))
@@ -53,13 +56,13 @@ def with_citation_count(records: DataFrame, responses: DataFrame) -> DataFrame:
 
 def attach_citations(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Every record with its DOI and citation count (NULL without an answer)."""
-    dois = rec._per_record(records, doi=rec.doi_expr())
+    dois = rec.per_record(records, doi=rec.doi_expr())
     return with_citation_count(dois, responses).select("id", "doi", "citation_count")
 
 
 def pending_citation_lookups(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct record DOIs that have no usable answer yet."""
-    dois = rec._per_record(records, doi=rec.doi_expr()).where(F.col("doi").isNotNull()).select("doi").distinct()
+    dois = rec.per_record(records, doi=rec.doi_expr()).where(F.col("doi").isNotNull()).select("doi").distinct()
     answered = latest_citation_counts(responses).select("doi")
     return dois.join(answered, "doi", "left_anti")
 
@@ -74,7 +77,7 @@ def checked_record_features(members: DataFrame, responses: DataFrame,
     table partitioned by status gives the feature table and the rejects
     from a single parse.
     """
-    per = rec._per_record(
+    per = rec.per_record(
         rec.enveloped(members),
         keep=("year", "outcome"),
         only_enveloped=False,
@@ -123,7 +126,7 @@ def ingest_profile(members: DataFrame, responses: DataFrame) -> DataFrame:
     coverage across runs.  Copies of a member count once.
     """
     outcomes = rec.parse_members(members)
-    per = rec._per_record(outcomes, keep=("year", "outcome"), only_enveloped=False, doi=rec.doi_expr())
+    per = rec.per_record(outcomes, keep=("year", "outcome"), only_enveloped=False, doi=rec.doi_expr())
     joined = with_citation_count(per, responses)
     is_record = F.col("outcome").isin(*rec.ENVELOPED)
 

@@ -9,11 +9,15 @@ so record bytes are never shuffled.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citelens.functions import variant as V
-from citelens.sources.archives import decode_columns, is_junk, record_id, usable_members
+from citelens.sources.archives import decode_bytes, decode_columns, is_junk, record_id, usable_members
 
 ENVELOPE = "abstracts-retrieval-response"
 HEAD = ("item", "bibrecord", "head")
@@ -48,6 +52,51 @@ def author_seqs() -> str:
     return f"transform({all_authors()}, {a} -> {V.text(a, '@seq', default=None)})"
 
 
+# What is kept of a record too large for the parser: all that its features are made of.
+KEPT_OF_LARGE = (
+    (*HEAD, "author-group"), (*HEAD, "enhancement"), (*HEAD, "source"), (*HEAD, "citation-title"), ITEM_INFO,
+    (*TAIL, "bibliography", "@refcount"), ("affiliation",), ("authkeywords",), ("subject-areas",),
+    ("coredata", "prism:publicationName"), ("coredata", "dc:title"),
+)
+
+
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+def reduced_record(content: bytes) -> str | None:
+    """A record's JSON with the parts of ``KEPT_OF_LARGE`` only; NULL when it is not one JSON value."""
+    try:
+        document = json.loads(decode_bytes(content), parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return None
+    record = document.get(ENVELOPE) if isinstance(document, dict) else None
+    if not isinstance(record, dict):
+        # Any small value with the same outcome: the envelope, if there is one, holds no record.
+        return "{}"
+    kept: dict = {}
+    for path in KEPT_OF_LARGE:
+        value, place = record, kept
+        for key in path:
+            value = value.get(key) if isinstance(value, dict) else None
+        if value is None:
+            continue
+        for key in path[:-1]:
+            place = place.setdefault(key, {})
+        place[path[-1]] = value
+    if isinstance(record.get("item"), dict) and isinstance(record["item"].get("bibrecord"), dict) \
+            and record["item"]["bibrecord"].get("tail") is not None:
+        # A tail without a count is told apart from no tail.
+        kept.setdefault("item", {}).setdefault("bibrecord", {}).setdefault("tail", {})
+    return json.dumps({ENVELOPE: kept})
+
+
+@F.pandas_udf(T.StringType())
+def reduced_records(content: pd.Series) -> pd.Series:
+    """:func:`reduced_record` of each row; rows passed as NULL cost nothing."""
+    return content.map(lambda c: None if c is None else reduced_record(bytes(c)))
+
+
 def parse_members(files: DataFrame) -> DataFrame:
     """Every member with its outcome, record id and parsed envelope ``r``.
 
@@ -55,9 +104,13 @@ def parse_members(files: DataFrame) -> DataFrame:
     ``invalid_json`` (the decoded text is not one JSON value),
     ``no_envelope`` (not an object holding the envelope key), ``bad_seq``
     (an author with a missing, blank or non-integer ``@seq``), else ``ok``.
-    Copies are not removed here.
+    Copies are not removed here.  Of a member above
+    ``variant.PARSED_TEXT_BYTES``, ``r`` holds the parts of
+    ``KEPT_OF_LARGE``: enough for its features, without its full texts.
     """
     _, text = decode_columns()
+    large = F.octet_length("content") > V.PARSED_TEXT_BYTES
+    text = F.when(large, reduced_records(F.when(large, F.col("content")))).otherwise(text)
     junk = is_junk("name")
     empty = F.octet_length("content") == 0
     staged = files.select(
@@ -90,7 +143,7 @@ def enveloped(files: DataFrame) -> DataFrame:
     """Non-junk, non-empty members with their outcome and parsed envelope.
 
     Copies and members that are not records are removed by the extractors
-    after projecting (see :func:`_per_record`); filtering on the outcome
+    after projecting (see :func:`per_record`); filtering on the outcome
     here would be pushed below the parse and evaluate it more than once.
     """
     return parse_members(usable_members(files))
@@ -107,7 +160,7 @@ def stored_records(spark, path: str) -> DataFrame:
     return stored.where(F.col("outcome").isin(*ENVELOPED)).select("archive", "name", "year", "id", "outcome", R)
 
 
-def _per_record(records: DataFrame, keep: tuple[str, ...] = (), only_enveloped: bool = True,
+def per_record(records: DataFrame, keep: tuple[str, ...] = (), only_enveloped: bool = True,
                 **cols: str) -> DataFrame:
     """Project SQL expressions per member, drop copies, keep records.
 
@@ -124,7 +177,7 @@ def _per_record(records: DataFrame, keep: tuple[str, ...] = (), only_enveloped:
 
 def _rows(records: DataFrame, array_expr: str, *columns: str) -> DataFrame:
     """One output row per element of a per-record array of structs."""
-    per = _per_record(records, _items=array_expr)
+    per = per_record(records, _items=array_expr)
     return per.select("id", F.inline("_items")).select("id", *columns)
 
 
@@ -167,7 +220,7 @@ def author_count_expr() -> str:
 
 
 def author_count(records: DataFrame) -> DataFrame:
-    return _per_record(records, author_count=author_count_expr()).select("id", F.col("author_count").cast("int"))
+    return per_record(records, author_count=author_count_expr()).select("id", F.col("author_count").cast("int"))
 
 
 def classifications_list() -> str:
@@ -183,7 +236,7 @@ def subject_classes_expr(scheme: str = "SUBJABBR") -> str:
 
 
 def subject_classes(records: DataFrame) -> DataFrame:
-    return _per_record(records, classes=subject_classes_expr()).select("id", "classes")
+    return per_record(records, classes=subject_classes_expr()).select("id", "classes")
 
 
 def record_classifications(records: DataFrame) -> DataFrame:
@@ -196,18 +249,18 @@ def record_classifications(records: DataFrame) -> DataFrame:
     return _rows(records, expr, "pos", "type", "codes")
 
 
-def _pubdate(*keys: str) -> str:
+def pubdate_text(*keys: str) -> str:
     return V.text(V.get(R, *HEAD, "source", "publicationdate"), *keys, default=None)
 
 
 def publication_date_expr() -> str:
     """Date of the year, month and day parts; NULL without a day."""
-    y, m, d = _pubdate("year"), _pubdate("month"), _pubdate("day")
+    y, m, d = pubdate_text("year"), pubdate_text("month"), pubdate_text("day")
     return f"CASE WHEN {d} IS NULL THEN NULL ELSE try_to_date(concat_ws('-', {y}, {m}, {d}), 'yyyy-M-d') END"
 
 
 def publication_date(records: DataFrame) -> DataFrame:
-    per = _per_record(records, year=f"try_cast({_pubdate('year')} AS INT)", public_date=publication_date_expr())
+    per = per_record(records, year=f"try_cast({pubdate_text('year')} AS INT)", public_date=publication_date_expr())
     return per.select("id", "year", "public_date")
 
 
@@ -225,7 +278,7 @@ def record_correspondence(records: DataFrame) -> DataFrame:
 
 def record_source(records: DataFrame) -> DataFrame:
     website = f"try_element_at({V.as_list(V.get(R, *HEAD, 'source', 'website'))}, 1)"
-    per = _per_record(
+    per = per_record(
         records,
         title=V.text(R, *HEAD, "citation-title"),
         abstract=V.text(R, *HEAD, "abstracts"),
@@ -246,7 +299,7 @@ def doi_expr() -> str:
 
 def record_history(records: DataFrame) -> DataFrame:
     created = (*ITEM_INFO, "history", "date-created")
-    per = _per_record(
+    per = per_record(
         records,
         external_source=V.text(R, *ITEM_INFO, "external-source"),
         day=V.text(R, *created, "@day"),
@@ -266,7 +319,7 @@ def reference_count_expr() -> str:
 
 
 def reference_count(records: DataFrame) -> DataFrame:
-    return _per_record(records, ref_count=reference_count_expr()).select("id", "ref_count")
+    return per_record(records, ref_count=reference_count_expr()).select("id", "ref_count")
 
 
 def references_list() -> str:
@@ -299,7 +352,7 @@ def reference_authors(records: DataFrame) -> DataFrame:
 # Core data, keywords, subject areas and index terms.
 
 def record_coredata(records: DataFrame) -> DataFrame:
-    per = _per_record(
+    per = per_record(
         records,
         srctype=V.text(R, "coredata", "srctype"),
         description=V.text(R, "coredata", "dc:description"),
@@ -347,7 +400,7 @@ def keywords_expr() -> str:
 
 
 def record_keywords(records: DataFrame) -> DataFrame:
-    return _per_record(records, keywords=keywords_expr()).select("id", "keywords")
+    return per_record(records, keywords=keywords_expr()).select("id", "keywords")
 
 
 def subject_areas_expr() -> str:
@@ -365,7 +418,7 @@ def record_subject_areas(records: DataFrame) -> DataFrame:
 
 def record_index_terms(records: DataFrame) -> DataFrame:
     m = V.fresh("m")
-    per = _per_record(
+    per = per_record(
         records,
         has_index_terms=V.is_present(V.get(R, "idxterms")),
         index_terms=f"transform({V.as_list(V.get(R, 'idxterms', 'mainterm'))}, {m} -> coalesce({V.code_text(m)}, ''))",
@@ -410,12 +463,12 @@ def affiliation_tree(records: DataFrame) -> DataFrame:
 
     Grouping happens inside each record's own array, so no shuffle is needed.
     """
-    per = _per_record(records, _entries=affiliation_entries_expr())
+    per = per_record(records, _entries=affiliation_entries_expr())
     return per.select("id", F.inline(F.expr(affiliation_tree_expr()))).select("id", "country", "city", "names", "hrefs")
 
 
 def affiliation_stats(records: DataFrame) -> DataFrame:
-    per = _per_record(records, _entries=affiliation_entries_expr())
+    per = per_record(records, _entries=affiliation_entries_expr())
     return per.select("id", F.expr(affiliation_stats_expr()).alias("s")).select("id", "s.*")
 
 
@@ -439,7 +492,7 @@ def distinct_authors_by_class_year(records: DataFrame, lg_k: int = AUTHOR_SKETCH
     # lets the optimizer infer a non-empty filter below the parse and parse twice.
     per = records.select(
         F.explode_outer(F.expr(subject_classes_expr())).alias("class_code"),
-        F.expr(f"try_cast({_pubdate('year')} AS INT)").alias("year"),
+        F.expr(f"try_cast({pubdate_text('year')} AS INT)").alias("year"),
         F.expr(auids).alias("_auids"),
     ).where(F.col("class_code").isNotNull())
     return (per.select("class_code", "year", F.explode_outer("_auids").alias("auid")).where(F.col("auid").isNotNull())
@@ -447,13 +500,14 @@ def distinct_authors_by_class_year(records: DataFrame, lg_k: int = AUTHOR_SKETCH
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("auid", lg_k)).cast("double").alias("distinct_authors")))
 
 
-def normalized_documents(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalized_documents(records: DataFrame, keep: tuple[str, ...] = (), copies: bool = True) -> DataFrame:
     """The seven-section document of every record.
 
     Sections: affiliations (tree and statistics), head (authors,
     correspondence, classifications, source, author count, date), item
     info (DOI and history), tail (declared count and references), core
-    data (fields, creators, links), keywords and subject areas.
+    data (fields, creators, links), keywords and subject areas.  With
+    ``copies=False``, ``records`` holds each member once already.
     """
     g, a, gi, ai = V.fresh("g"), V.fresh("a"), V.fresh("gi"), V.fresh("ai")
     aff = V.get(g, "affiliation")
@@ -522,6 +576,6 @@ def normalized_documents(records: DataFrame, keep: tuple[str, ...] = ()) -> Data
         F.expr(keywords_expr()).alias("keywords"),
         F.expr(subject_areas_expr()).alias("subject_areas"),
     )
-    doc = doc.dropDuplicates(MEMBER_KEY) if "outcome" in keep else (
-        doc.dropDuplicates(MEMBER_KEY).where(F.col("outcome").isin(*ENVELOPED)).drop("outcome"))
-    return doc
+    if copies:
+        doc = doc.dropDuplicates(MEMBER_KEY)
+    return doc if "outcome" in keep else doc.where(F.col("outcome").isin(*ENVELOPED)).drop("outcome")

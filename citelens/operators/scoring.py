@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens import config
@@ -78,6 +78,19 @@ def paper_scores(raw: DataFrame) -> DataFrame:
     return score_features(raw).select("id", "score")
 
 
+def top_papers(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best dated papers of every class and year; equal scores go to the smaller id.
+
+    Each task keeps its own ``n`` best of a class and year before the
+    shuffle, so a class with very many papers is never sorted in one place.
+    """
+    scored = calendar_parts(score_features(raw)).where(F.col("year").isNotNull() & F.col("score").isNotNull())
+    pairs = scored.select(F.explode(F.array_distinct("classes")).alias("class_code"), "year", "id", "score", "citation_count")
+    best = Window.partitionBy("class_code", "year").orderBy(F.desc("score"), "id")
+    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "class_code", "year", "rank", "id", "score", "citation_count")
+
+
 def file_maxima(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Maxima of the three metrics per delivered file."""
     typed = raw.select(

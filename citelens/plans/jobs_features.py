@@ -75,6 +75,11 @@ def clean_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return feat.clean_features(_features(spark, folder))
 
 
+def top_papers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best papers of every class and year."""
+    return scoring.top_papers(_features(spark, folder))
+
+
 def class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct papers per subject class."""
     return scoring.class_counts(_features(spark, folder))
@@ -92,7 +97,7 @@ def max_assigned_id_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_feature_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write cleaned features as consumer CSV and return the written lines."""
-    area = config.work_area(spark, "export_feature_csv")
+    area = config.lasting_area(spark, "export_feature_csv", folder)
     wrote = csv_io.write_feature_csv(feat.clean_features(_features(spark, folder)), f"{area}/features")
     if not wrote:
         return spark.createDataFrame([], csv_io.FEATURE_CSV_SCHEMA)
@@ -166,18 +171,13 @@ def sort_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sort_trends(_totals(spark, folder))
 
 
-def trend_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly impact per class: records gap-filled, articles merged in.
-
-    Writes the merged quarterly trend (Parquet) and the yearly table
-    (header CSV) and returns the yearly table.
-    """
-    area = config.work_area(spark, "trend_report")
-    merged, yearly = trends.trend_report(_totals(spark, folder))
+def store_trend_report(totals: DataFrame, area: str) -> DataFrame:
+    """Write the merged quarterly trend of ``totals`` and its yearly CSV under ``area``; gives the yearly table."""
+    merged, _ = trends.trend_report(totals)
     merged.write.mode("overwrite").parquet(f"{area}/merged_quarterly")
     # The yearly table is derived from the stored quarterly trend, so the
     # merge runs once.
-    stored = spark.read.parquet(f"{area}/merged_quarterly")
+    stored = totals.sparkSession.read.parquet(f"{area}/merged_quarterly")
     yearly = stored.groupBy("class_code", "year").agg(
         F.round(F.sum("total_score"), config.SCORE_DECIMALS).alias("total_score")
     )
@@ -189,13 +189,23 @@ def trend_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return yearly
 
 
+def trend_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly impact per class: records gap-filled, articles merged in.
+
+    Writes the merged quarterly trend (Parquet) and the yearly table
+    (header CSV) and returns the yearly table.
+    """
+    area = config.work_area(spark, "trend_report")
+    return store_trend_report(_totals(spark, folder), area)
+
+
 def trend_csv_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-series running totals written as header CSV and read back.
 
     One CSV per series with a ``Year.Quarter`` label; reading back uses a
     declared schema, so ``2020.1`` and ``2020.10`` stay distinct text.
     """
-    area = config.work_area(spark, "trend_csv")
+    area = config.lasting_area(spark, "trend_csv", folder)
     cumulative = trends.label_periods(trends.cumulative_quarterly(_totals(spark, folder)))
     csv_io.write_trend_csv(cumulative, f"{area}/trends")
     return csv_io.read_trend_csv(spark, f"{area}/trends")

@@ -83,15 +83,25 @@ def attach_details_job(spark: SparkSession, folder: str) -> DataFrame:
     return articles.attach_details(_cards(spark, folder), _pages(spark, folder))
 
 
-def _article_features(spark: SparkSession, folder: str, area: str) -> DataFrame:
-    """Article features stored under ``area`` (rejects beside them), read back."""
-    p = _pages(spark, folder)
-    checked = articles.checked_article_features(pages.listing_cards(p), pages.article_details(p), spark)
-    checked.write.partitionBy("status").parquet(f"{area}/checked")
-    features, _ = articles.split_checked(spark.read.parquet(f"{area}/checked"))
+def store_article_features(pages_table: DataFrame, path: str) -> DataFrame:
+    """Features of the listed articles, read back from ``path``; rejected cards are stored beside them."""
+    spark = pages_table.sparkSession
+    checked = articles.checked_article_features(pages.listing_cards(pages_table), pages.article_details(pages_table), spark)
+    checked.write.mode("overwrite").partitionBy("status").parquet(path)
+    features, _ = articles.split_checked(spark.read.schema(checked.schema).parquet(path))
     return features
 
 
+def article_totals(features: DataFrame) -> DataFrame:
+    """Quarterly class totals of article features, scored against the maxima over all of them."""
+    typed = features.withColumn("classes", F.array("class_code")).drop("class_code", "year", "subject")
+    return scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(score_papers(typed))))
+
+
+def _article_features(spark: SparkSession, folder: str, area: str) -> DataFrame:
+    return store_article_features(_pages(spark, folder), f"{area}/checked")
+
+
 def article_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of listed articles; cards without a usable page quarantined."""
     stored = _article_features(spark, folder, config.work_area(spark, "article_features"))
@@ -117,17 +127,14 @@ def pages_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     stored = _article_features(spark, folder, area)
     ranked = ids.consecutive_ranks(stored, ["subject", "year", "listing_fetch_id", "pos"])
     offset = scoring.max_assigned_id(read_table(spark, folder, PAPER_FEATURES))
-    with_ids = ids.prefixed_ids(ranked, offset)
-    typed = with_ids.select("id", "public_date", "source", "co_authorship", "citation_count", "ref_count",
-                            F.array("class_code").alias("classes"))
-    totals = scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(score_papers(typed))))
-    totals.write.parquet(f"{area}/totals")
+    ids.prefixed_ids(ranked, offset).write.mode("overwrite").parquet(f"{area}/features")
+    article_totals(spark.read.parquet(f"{area}/features")).write.mode("overwrite").parquet(f"{area}/totals")
     return spark.read.parquet(f"{area}/totals")
 
 
 def write_card_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cards stored as JSON under subject=/year= folders and read back."""
-    area = config.work_area(spark, "card_partitions")
+    area = config.lasting_area(spark, "card_partitions", folder)
     cards = _cards(spark, folder).select("subject", "year", "title", "link", "authors", "publication_date")
     cards.write.mode("overwrite").partitionBy("subject", "year").json(f"{area}/cards")
     schema = "title string, link string, authors array<string>, publication_date string, subject string, year int"

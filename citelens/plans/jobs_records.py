@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens import config
-from citelens.operators import citations, records, scoring
+from citelens.operators import citations, impact, records, scoring
 from citelens.operators.features import score_papers
 from citelens.sources import archives
 from citelens.sources.tables import read_table
@@ -44,10 +44,10 @@ def parse_records_job(spark: SparkSession, folder: str) -> DataFrame:
     and reason) are a separate small table.
     """
     area = config.work_area(spark, "parse_records")
-    parsed = records.parse_members(_members(spark, folder)).dropDuplicates(records.MEMBER_KEY)
+    parsed = records.parse_members(archives.once_each(_members(spark, folder)))
     parsed.write.partitionBy("outcome").parquet(f"{area}/members")
     stored = spark.read.parquet(f"{area}/members")
-    (stored.where(~F.col("outcome").isin(*records.ENVELOPED)).select("archive", "name", "id", "outcome")
+    (stored.where(F.col("outcome") != "ok").select("archive", "name", "id", "outcome")
         .write.parquet(f"{area}/rejects"))
     return stored.select("archive", "name", "id", "outcome")
 
@@ -60,17 +60,28 @@ def ingest_records_job(spark: SparkSession, folder: str) -> DataFrame:
     ``no_envelope`` rejects).
     """
     area = config.work_area(spark, "ingest_records")
-    docs = records.normalized_documents(records.enveloped(_members(spark, folder)), keep=("outcome",))
+    members = archives.once_each(archives.usable_members(_members(spark, folder)))
+    docs = records.normalized_documents(records.parse_members(members), keep=("outcome",), copies=False)
     docs = docs.withColumnRenamed("outcome", "status")
     docs.write.partitionBy("status").parquet(f"{area}/checked")
     stored = spark.read.parquet(f"{area}/checked")
     return stored.where(F.col("status").isin("ok", "bad_seq"))
 
 
-def _stored_features(spark: SparkSession, folder: str, area: str) -> tuple[DataFrame, DataFrame]:
-    checked = citations.checked_record_features(_members(spark, folder), _responses(spark, folder))
-    checked.write.partitionBy("status").parquet(f"{area}/checked")
-    return citations.split_checked(spark.read.parquet(f"{area}/checked"))
+def store_record_features(members: DataFrame, responses: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Features of accepted ``members`` and the rejects, from one parse and one write to ``path``."""
+    checked = citations.checked_record_features(members, responses)
+    checked.write.mode("overwrite").partitionBy("status").parquet(path)
+    return citations.split_checked(members.sparkSession.read.schema(checked.schema).parquet(path))
+
+
+def store_record_totals(features: DataFrame, path: str) -> DataFrame:
+    """Quarterly class totals of stored features, normalised per archive year and written by year."""
+    yearly = citations.scoring_input(features).withColumnRenamed("year", "archive_year")
+    scored = score_papers(yearly, scope=["archive_year"])
+    totals = scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(scored)), scope=["archive_year"])
+    totals.repartition("archive_year").write.mode("overwrite").partitionBy("archive_year").parquet(path)
+    return features.sparkSession.read.schema(totals.schema).parquet(path).select("archive_year", *scoring.TOTALS_COLUMNS)
 
 
 def record_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +90,8 @@ def record_features_job(spark: SparkSession, folder: str) -> DataFrame:
     One parse and one write: the checked table is partitioned by status, so
     ``status=ok`` is the feature table and the other folders the rejects.
     """
-    features, _ = _stored_features(spark, folder, config.work_area(spark, "record_features"))
+    area = config.work_area(spark, "record_features")
+    features, _ = store_record_features(_members(spark, folder), _responses(spark, folder), f"{area}/checked")
     return features
 
 
@@ -90,12 +102,8 @@ def records_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     written partitioned by archive year, one folder per yearly result.
     """
     area = config.work_area(spark, "records_to_quarterly")
-    features, _ = _stored_features(spark, folder, area)
-    stored = citations.scoring_input(features).withColumnRenamed("year", "archive_year")
-    scored = score_papers(stored, scope=["archive_year"])
-    totals = scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(scored)), scope=["archive_year"])
-    totals.repartition("archive_year").write.partitionBy("archive_year").parquet(f"{area}/totals")
-    return spark.read.parquet(f"{area}/totals").select("archive_year", *scoring.TOTALS_COLUMNS)
+    features, _ = store_record_features(_members(spark, folder), _responses(spark, folder), f"{area}/checked")
+    return store_record_totals(features, f"{area}/totals")
 
 
 def attach_citations_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,3 +197,19 @@ def approx_distinct_authors_job(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive year: members by outcome and citation lookup coverage."""
     return citations.ingest_profile(_members(spark, folder), _responses(spark, folder))
+
+
+def country_collaboration_job(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.country_collaboration(_records(spark, folder), _responses(spark, folder))
+
+
+def keyword_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.keyword_impact(_records(spark, folder), _responses(spark, folder))
+
+
+def institution_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.institution_impact(_records(spark, folder), _responses(spark, folder))
+
+
+def journal_impact_factor_job(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.journal_impact_factor(_records(spark, folder))

@@ -15,7 +15,7 @@ from citelens.operators import features as feat
 from citelens.operators import scoring
 from citelens.sources.messages import Topics, read_messages, write_messages
 from citelens.sources.tables import read_table
-from citelens.streaming import decode, publish, runs
+from citelens.streaming import decode, publish, revisions, runs
 
 FEATURE_MESSAGES = "feature_messages"
 PAPER_FEATURES = "paper_features"
@@ -88,6 +88,11 @@ def stream_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{area}/totals")
 
 
+def impact_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals kept current month by month; the log of what each month's messages changed."""
+    return revisions.revise_totals(spark, message_topics(folder), config.lasting_area(spark, "impact_revisions", folder))
+
+
 def stream_class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     area = config.lasting_area(spark, "stream_class_counts", folder)
     return runs.count_classes(spark, message_topics(folder), f"{area}/versions", f"{area}/checkpoint")

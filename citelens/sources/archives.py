@@ -6,11 +6,13 @@ inside the archive (``YEAR/ID``) and the record id is its last part.
 
 from __future__ import annotations
 
+import codecs
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from citelens.sources.files import file_system
 MAC_FORK_FOLDER = "__MACOSX"
 FINDER_FILE = ".DS_Store"
 
-MEMBER_SCHEMA = "year int, name string, content binary"
+MEMBER_SCHEMA = "archive string, year int, name string, content binary"
 
 
 def is_junk(name: Column | str = "name") -> Column:
@@ -55,6 +57,27 @@ def scan_record_files(files: DataFrame) -> DataFrame:
     )
 
 
+# Repeated members' names are sent to all tasks up to this number of them: some 100 bytes each.
+BROADCAST_NAMES = 500_000
+
+
+def once_each(files: DataFrame, broadcast_names: int = BROADCAST_NAMES) -> DataFrame:
+    """``files`` without copies of a member; contents are moved only for members that have copies.
+
+    The repeated names are found first, from the names alone.  Up to
+    ``broadcast_names`` of them are compared where the files are read;
+    more than that are joined by a shuffle.
+    """
+    key = ["archive", "name"]
+    repeated = files.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)
+    names = repeated.limit(broadcast_names + 1).count()
+    if names == 0:
+        return files
+    if names <= broadcast_names:
+        repeated = F.broadcast(repeated)
+    return files.join(repeated, key, "left_anti").unionByName(files.join(repeated, key, "left_semi").dropDuplicates(key))
+
+
 def _bom(prefix_hex: str) -> Column:
     n = len(prefix_hex) // 2
     return F.expr(f"substring(content, 1, {n}) = X'{prefix_hex}'")
@@ -66,6 +89,18 @@ def decode_utf16(content: pd.Series) -> pd.Series:
     return content.map(lambda c: None if c is None else bytes(c).decode("utf-16", "replace"))
 
 
+def decode_bytes(content: bytes) -> str:
+    """One byte value as text, by the rules of :func:`decode_columns`."""
+    if content.startswith(codecs.BOM_UTF8):
+        return content[3:].decode("utf-8", "replace")
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return content.decode("utf-16", "replace")
+    try:
+        return content.decode("utf-8")
+    except UnicodeDecodeError:
+        return content.decode("iso-8859-1")
+
+
 def decode_columns(content: str = "content") -> tuple[Column, Column]:
     """``(encoding, text)`` of a byte column; never fails.
 
@@ -96,11 +131,7 @@ def decode_columns(content: str = "content") -> tuple[Column, Column]:
 def decode_documents(files: DataFrame) -> DataFrame:
     """Usable members decoded to text, one row per distinct member."""
     encoding, text = decode_columns()
-    return (
-        usable_members(files)
-        .select("archive", "name", encoding.alias("encoding"), text.alias("text"))
-        .dropDuplicates(["archive", "name"])
-    )
+    return once_each(usable_members(files)).select("archive", "name", encoding.alias("encoding"), text.alias("text"))
 
 
 # Members of one archive are read in chunks of at most this many uncompressed bytes.
@@ -141,7 +172,7 @@ def _chunk_batch(batch: pa.RecordBatch, chunk_bytes: int, schema: pa.Schema) ->
 
 def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of each chunk, one Arrow batch per chunk."""
-    schema = pa.schema([("year", pa.int32()), ("name", pa.string()), ("content", pa.binary())])
+    schema = pa.schema([("archive", pa.string()), ("year", pa.int32()), ("name", pa.string()), ("content", pa.binary())])
     for batch in batches:
         for year, path, first, last in zip(*(batch.column(c).to_pylist() for c in ("year", "path", "first", "last"))):
             names, contents = [], []
@@ -151,26 +182,46 @@ def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         continue
                     names.append(info.filename)
                     contents.append(zf.read(info))
-            yield pa.record_batch([pa.array([year] * len(names), pa.int32()), pa.array(names, pa.string()),
-                                   pa.array(contents, pa.binary())], schema=schema)
+            archive = path.rpartition("/")[2]
+            yield pa.record_batch([pa.array([archive] * len(names), pa.string()), pa.array([year] * len(names), pa.int32()),
+                                   pa.array(names, pa.string()), pa.array(contents, pa.binary())], schema=schema)
+
+
+def find_archives(spark: SparkSession, folder: str, pattern: str = "records_*.zip") -> DataFrame:
+    """(archive, year, path) of the yearly zip archives in ``folder``; no rows if it is missing or empty.
+
+    The year is taken from the digits of the file name.  File contents aren't read.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "archive string, year int, path string")
+    return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("archive"),
+                        F.regexp_extract("path", r"([0-9]{4})[^/]*$", 1).cast("int").alias("year"), "path")
+
+
+def archive_members(found: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """(archive, year, name, content) of every member of the archives in ``found``.
+
+    Each archive's member list is cut into chunks of bounded size, the
+    chunks are spread over the cluster, and each task reads its members
+    straight from the archive, so an archive is never held whole in memory
+    and a large one is unzipped by many tasks.
+    """
+    chunks = found.select("year", "path").mapInArrow(_list_chunks(chunk_bytes), CHUNK_SCHEMA)
+    cores = found.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(cores).mapInArrow(_read_chunks, MEMBER_SCHEMA)
 
 
 def read_archives(spark: SparkSession, folder: str, years: Sequence[int] | None = None,
                   pattern: str = "records_*.zip", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per member of the yearly zip archives in ``folder``.
 
-    Archives are matched by ``pattern`` and the year is taken from the
-    digits of the file name; years without an archive contribute nothing.
-    Only the archive paths are scanned (not their bytes); each archive's
-    member list is cut into chunks of bounded size, the chunks are spread
-    over the cluster, and each task reads its members straight from the
-    archive, so an archive is never held whole in memory and a large one is
-    unzipped by many tasks.
+    Years without an archive contribute nothing; see :func:`archive_members`.
     """
-    found = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-             .select(F.regexp_extract(F.col("path"), r"([0-9]{4})[^/]*$", 1).cast("int").alias("year"), "path"))
+    found = find_archives(spark, folder, pattern)
     if years is not None:
         found = found.where(F.col("year").isin(list(years)))
-    chunks = found.mapInArrow(_list_chunks(chunk_bytes), CHUNK_SCHEMA)
-    cores = spark.sparkContext.defaultParallelism
-    return chunks.repartition(cores).mapInArrow(_read_chunks, MEMBER_SCHEMA)
+    return archive_members(found, chunk_bytes).select("year", "name", "content")

@@ -103,7 +103,10 @@ def raw_features(messages: DataFrame) -> DataFrame:
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that carry no feature, with ``null_value``, ``invalid_json`` or ``no_feature``.
+    """Messages that carry no feature, with ``null_value``, ``invalid_json``, ``too_large`` or ``no_feature``.
+
+    ``too_large`` is a message above the JSON parser's limit, so that valid
+    data is never taken for broken.
 
     The reason is produced by a generator, so the filter on it stays above
     the parse instead of being pushed under it (which would parse again).
@@ -111,6 +114,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     p = parsed(messages)
     n_items = F.size(F.expr(_items_expr()))
     reason = (F.when(F.col("value").isNull(), "null_value")
+              .when(F.col("_v").isNull() & (F.octet_length("value") > V.PARSED_TEXT_BYTES), "too_large")
               .when(F.col("_v").isNull(), "invalid_json")
               .when(n_items == 0, "no_feature"))
     judged = p.select(*POSITION, F.inline(F.array(F.struct(reason.alias("reason")))))

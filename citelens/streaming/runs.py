@@ -26,7 +26,7 @@ def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
         raise
 
 
-def _run(query_builder, checkpoint: str, trigger: dict) -> None:
+def run_stream(query_builder, checkpoint: str, trigger: dict) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -52,7 +52,7 @@ def drain_features(spark: SparkSession, topics: Topics, table: str, checkpoint:
             decode.message_rejects(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
 
     builder = stream_messages(spark, topics).writeStream.foreachBatch(sink)
-    _run(builder, checkpoint, trigger or {"availableNow": True})
+    run_stream(builder, checkpoint, trigger or {"availableNow": True})
 
 
 def stored_features(spark: SparkSession, table: str) -> DataFrame:
@@ -86,7 +86,7 @@ def count_classes(spark: SparkSession, topics: Topics, versions: str, checkpoint
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
+    run_stream(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
     return class_counts_of_versions(spark, versions)
 
 
@@ -122,7 +122,7 @@ def approx_papers_per_topic(spark: SparkSession, topics: Topics, table: str, che
         batch.select("topic", "sketch", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_papers")) \
             .write.mode("overwrite").parquet(table)
 
-    _run(sketches.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
+    run_stream(sketches.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
     estimates = _read_batches(spark, table, "topic string, sketch binary, distinct_papers double")
     return estimates.select("topic", "distinct_papers")
 

@@ -18,8 +18,10 @@ def outcomes(spark, texts):
 def test_records_are_one_json_value_with_an_object(spark):
     good = json.dumps({"abstracts-retrieval-response": {"coredata": {}}})
     found = outcomes(spark, [good.encode(), (good + " junk").encode(), b'{"abstracts-retrieval-response": null}',
-                             b'{"abstracts-retrieval-response": "text"}', b"\xff\xfe" + good.encode("utf-16-le") + b"\x00\xd8"])
-    assert found == {0: "ok", 1: "invalid_json", 2: "no_envelope", 3: "no_envelope", 4: "invalid_json"}
+                             b'{"abstracts-retrieval-response": "text"}', b"\xff\xfe" + good.encode("utf-16-le") + b"\x00\xd8",
+                             (good + "] junk").encode(), (good + ", 1").encode(), b'{"abstracts-retrieval-response": {"a": 1, "a": 2}}'])
+    assert found == {0: "ok", 1: "invalid_json", 2: "no_envelope", 3: "no_envelope", 4: "invalid_json", 5: "invalid_json",
+                     6: "invalid_json", 7: "ok"}
 
 
 def test_messages_with_trailing_text_hold_no_feature(spark):
