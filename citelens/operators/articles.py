@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citelens import config
 from citelens.operators import pages as pg
-from citelens.sources.files import stream_json_arrays
+from citelens.sources.files import read_json_arrays, stream_json_arrays
 
 # Subject slugs of the journal listings and the subject class code of each.
 SUBJECT_CLASSES = {
@@ -207,18 +207,16 @@ def read_card_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the card array files under ``folder``, with file name and position.
 
     The subject is the text between ``data_research_`` and the last ``_`` of
-    the base name, and the year the digits after it.
+    the base name, and the year the digits after it.  Each file streams
+    through one task.
     """
-    from pyspark.sql import types as T
-
-    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
-    schema = T.ArrayType(pg.CARD_FIELDS)
-    parsed = files.select(F.col("_metadata.file_name").alias("file"), F.from_json("value", schema).alias("_cards"))
-    rows = parsed.select("file", F.posexplode("_cards").alias("pos", "_card"))
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder).select("path")
+    items = paths.mapInArrow(read_json_arrays, "file string, pos int, item string")
+    rows = items.select("file", "pos", F.from_json("item", pg.CARD_FIELDS).alias("_card"))
     name = r"^data_research_(.*)_([0-9]+)\.json$"
     return rows.select(
         "file",
-        F.col("pos").cast("int"),
+        "pos",
         F.regexp_extract("file", name, 1).alias("subject"),
         F.regexp_extract("file", name, 2).try_cast("int").alias("year"),
         "_card.*",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens import config
@@ -114,29 +114,25 @@ def class_counts(raw: DataFrame) -> DataFrame:
 
 def dataset_counts(raw: DataFrame) -> DataFrame:
     """One-row profile: rows, distinct papers, distinct classes, complete pairs."""
-    rows = raw.agg(
-        F.count(F.lit(1)).alias("rows_received"),
-        F.count_distinct("id").alias("papers"),
-    )
-    classes = (
-        typed_features(raw)
-        .select(F.explode("classes").alias("class_code"))
-        .agg(F.count_distinct("class_code").alias("classes"))
-    )
-    papers = typed_features(dedup_papers(raw))
-    complete = F.col("public_date").isNotNull() & F.col("source").isNotNull()
-    for m in ("co_authorship", "citation_count", "ref_count"):
-        complete = complete & F.col(m).isNotNull()
-    pairs = papers.agg(
-        F.coalesce(F.sum(F.when(complete, F.size(F.array_distinct("classes"))).otherwise(0)), F.lit(0))
-        .cast("bigint")
-        .alias("complete_pairs")
-    )
-    # Each part is a global aggregate of exactly one row, read as a scalar subquery.
-    return rows.select(
-        "rows_received", "papers",
-        classes.select("classes").scalar().alias("classes"),
-        pairs.select("complete_pairs").scalar().alias("complete_pairs"),
+    # Copies are counted while they are removed, so the rows are read once.
+    fields = ("publicDate", "source", "coAuthorship", "citationCount", "refCount", "Class")
+    papers = raw.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.any_value(F.struct(*fields)).alias("_row"))
+    typed = typed_features(papers.select("id", "copies", "_row.*"))
+    complete = F.lit(True)
+    for c in ("public_date", "source", "co_authorship", "citation_count", "ref_count"):
+        complete = complete & F.col(c).isNotNull()
+    codes = typed.select("id", "copies", complete.alias("complete"), F.posexplode_outer(F.array_distinct("classes")).alias("k", "code"))
+    # A paper's own numbers count on the row of its first class.
+    first = F.coalesce("k", F.lit(0)) == 0
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return codes.agg(
+        total(F.when(first, F.col("copies"))).alias("rows_received"),
+        total(F.when(first & F.col("id").isNotNull(), 1)).alias("papers"),
+        F.count_distinct("code").alias("classes"),
+        total(F.when(F.col("complete") & F.col("code").isNotNull(), 1)).alias("complete_pairs"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +10,14 @@ from citelens.plans.jobs_features import store_trend_report
 from citelens.plans.jobs_pages import article_totals, store_article_features
 from citelens.plans.jobs_records import store_record_features, store_record_totals
 from citelens.sources.archives import archive_members, find_archives
+from citelens.sources.tables import read_stored
 
 LEDGER_SCHEMA = "archive string, delivery int"
 
 
 def stored_archives(spark: SparkSession, area: str) -> DataFrame:
     """(archive, delivery) of every archive whose features are in the table of ``area``."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{area}/ledger")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return read_stored(spark, f"{area}/ledger", LEDGER_SCHEMA)
 
 
 def store_deliveries(spark: SparkSession, folder: str, responses: DataFrame, area: str) -> DataFrame:
@@ -55,10 +50,7 @@ DELIVERED_SCHEMA = ("archive string, name string, id string, year int, public_da
 def delivered_features(spark: SparkSession, area: str) -> DataFrame:
     """Stored features of accepted members with their delivery; no rows before the first one."""
     deliveries = [r.delivery for r in stored_archives(spark, area).select("delivery").distinct().collect()]
-    if not deliveries:
-        members = spark.createDataFrame([], DELIVERED_SCHEMA)
-    else:
-        members = spark.read.schema(DELIVERED_SCHEMA).parquet(f"{area}/members")
+    members = read_stored(spark, f"{area}/members", DELIVERED_SCHEMA)
     accepted = members.where((F.col("status") == "ok") & F.col("delivery").isin(deliveries))
     return accepted.select("archive", "name", "id", "delivery", "public_date", "source", "co_authorship", "citation_count",
                            "ref_count", "classes")

@@ -66,8 +66,7 @@ def drain_replay_job(spark: SparkSession, folder: str) -> DataFrame:
 def drain_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental drain with a lasting checkpoint; latest version per paper."""
     area = config.lasting_area(spark, "drain_incremental", folder)
-    runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint",
-                        rejects=f"{area}/rejects")
+    runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint")
     latest = runs.latest_stored_features(spark, f"{area}/features")
     return latest.select(*decode.TYPED_COLUMNS)
 
@@ -75,13 +74,12 @@ def drain_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_to_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the topics, keep the latest version per paper, total the scores.
 
-    Decoded features are appended to a stored table and rejects kept apart;
+    Decoded features are appended to a stored table, rejects under their reason;
     the totals are recomputed from the stored table after each run, since a
     new maximum changes every score.
     """
     area = config.lasting_area(spark, "stream_to_quarterly", folder)
-    runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint",
-                        rejects=f"{area}/rejects")
+    runs.drain_features(spark, message_topics(folder), f"{area}/features", f"{area}/checkpoint")
     latest = runs.latest_stored_features(spark, f"{area}/features")
     totals = scoring.quarterly_scores(scoring.calendar_parts(scoring.explode_classes(feat.score_papers(latest))))
     totals.write.mode("overwrite").parquet(f"{area}/totals")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+import json
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -52,3 +55,59 @@ def stream_json_arrays(folder: str, name_format: str):
                               names=["file_name", "n_items"])
 
     return write
+
+
+CHUNK_BYTES = 1 << 20
+BETWEEN_ITEMS = re.compile(r"[\s,]*")
+
+
+def json_array_items(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[str]:
+    """The text of each object in a JSON array file, read piece by piece; ValueError if it is no such array."""
+    decoder, text = json.JSONDecoder(), codecs.getincrementaldecoder("utf-8-sig")("replace")
+    rest, data = "", b" "
+    while data and not rest:
+        data = stream.read(chunk_bytes)
+        rest = text.decode(data, not data).lstrip()
+    if not rest.startswith("["):
+        raise ValueError("the file holds no JSON array")
+    rest = rest[1:]
+    while True:
+        place = BETWEEN_ITEMS.match(rest).end()
+        while rest.startswith("{", place):
+            try:
+                _, end = decoder.raw_decode(rest, place)
+            except json.JSONDecodeError:
+                break  # more of the file is needed
+            yield rest[place:end]
+            place = BETWEEN_ITEMS.match(rest, end).end()
+        if rest.startswith("]", place):
+            return
+        if not data or (place < len(rest) and rest[place] != "{"):
+            raise ValueError("the file ends or goes on with something else than an object")
+        data = stream.read(chunk_bytes)
+        rest = rest[place:] + text.decode(data, not data)
+
+
+def read_json_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function turning paths into rows ``file, pos, item``, a thousand at a time.
+
+    A file is never held whole, and a broken one gives the items before its fault.
+    """
+    def packed(name: str, first: int, items: list[str]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([name] * len(items), pa.string()), pa.array(range(first, first + len(items)), pa.int32()),
+                                pa.array(items, pa.string())], names=["file", "pos", "item"])
+
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            fs, base = file_system(path)
+            name, done, items = path.rpartition("/")[2], 0, []
+            with fs.open_input_stream(base) as stream:
+                try:
+                    for item in json_array_items(stream):
+                        items.append(item)
+                        if len(items) == 1000:
+                            yield packed(name, done, items)
+                            done, items = done + len(items), []
+                except ValueError:
+                    pass
+            yield packed(name, done, items)

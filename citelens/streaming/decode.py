@@ -48,6 +48,26 @@ def feature_items(messages: DataFrame) -> DataFrame:
     return items.select(*keep, F.col("_item.pos").cast("int").alias("pos"), F.col("_item.o").alias("o"))
 
 
+def reject_reason() -> Column:
+    """Why a parsed message carries no feature, NULL when it has some."""
+    n_items = F.size(F.expr(_items_expr()))
+    return (F.when(F.col("value").isNull(), "null_value")
+            .when(F.col("_v").isNull() & (F.octet_length("value") > V.PARSED_TEXT_BYTES), "too_large")
+            .when(F.col("_v").isNull(), "invalid_json")
+            .when(n_items == 0, "no_feature"))
+
+
+def checked_features(messages: DataFrame) -> DataFrame:
+    """Typed features with status ``ok``, and one row with its reason for every message without any.
+
+    Stored partitioned by status, both come from a single parse.
+    """
+    items = parsed(messages).select(*POSITION, "timestamp", F.coalesce(reject_reason(), F.lit("ok")).alias("status"),
+                                    F.explode_outer(F.expr(_items_expr())).alias("_item"))
+    return items.select(*POSITION, "timestamp", "status", F.col("_item.pos").cast("int").alias("pos"), F.col("_item.o").alias("o")).select(
+        *POSITION, "timestamp", "pos", *typed_columns(), "status")
+
+
 def _text(key: str) -> Column:
     return F.expr(V.text("o", key, default=None))
 
@@ -88,18 +108,20 @@ def decoded_with_time(messages: DataFrame, read_date: Callable[[Column], Column]
     return items.select(*POSITION, "timestamp", "pos", *typed_columns(read_date))
 
 
+RAW_FIELDS = ("id", "publicDate", "source", "coAuthorship", "citationCount", "refCount", "Class")
+
+
 def raw_features(messages: DataFrame) -> DataFrame:
-    """Feature fields kept as text exactly as the JSON values (lists as JSON)."""
-    items = feature_items(messages)
-    cls = V.get("o", "Class")
-    class_text = F.expr(f"CASE WHEN try_variant_get({cls}, '$', 'array<variant>') IS NOT NULL THEN to_json({cls}) "
-                        f"ELSE {V.text(cls, default=None)} END")
-    return items.select(
-        *POSITION, "pos",
-        _text("id").alias("id"), _text("publicDate").alias("publicDate"), _text("source").alias("source"),
-        _text("coAuthorship").alias("coAuthorship"), _text("citationCount").alias("citationCount"),
-        _text("refCount").alias("refCount"), class_text.alias("Class"),
-    )
+    """Feature fields kept as text exactly as the JSON values (lists as JSON).
+
+    A parsed number has lost its spelling (``1.0`` or ``1``), so the fields
+    are read from the text of each object.
+    """
+    texts = parsed(messages).withColumn("_text", message_text())
+    each = F.when(F.expr(V.is_object("_v")), F.array("_text")).otherwise(F.from_json("_text", "array<string>"))
+    items = texts.select(*POSITION, each.alias("_each"), F.explode(F.expr(_items_expr())).alias("_item"))
+    fields = F.from_json(F.get("_each", F.col("_item.pos")), ", ".join(f"{f} string" for f in RAW_FIELDS))
+    return items.select(*POSITION, F.col("_item.pos").cast("int").alias("pos"), fields.alias("_f")).select(*POSITION, "pos", "_f.*")
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
@@ -112,12 +134,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     the parse instead of being pushed under it (which would parse again).
     """
     p = parsed(messages)
-    n_items = F.size(F.expr(_items_expr()))
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(F.col("_v").isNull() & (F.octet_length("value") > V.PARSED_TEXT_BYTES), "too_large")
-              .when(F.col("_v").isNull(), "invalid_json")
-              .when(n_items == 0, "no_feature"))
-    judged = p.select(*POSITION, F.inline(F.array(F.struct(reason.alias("reason")))))
+    judged = p.select(*POSITION, F.inline(F.array(F.struct(reject_reason().alias("reason")))))
     return judged.where(F.col("reason").isNotNull())
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from citelens import config
 from citelens.operators.features import MAXIMA, METRICS, attach_maxima, impact_score
 from citelens.operators.scoring import calendar_parts, explode_classes
 from citelens.sources.messages import Topics, stream_messages
+from citelens.sources.tables import read_stored
 from citelens.streaming import decode
 from citelens.streaming.runs import run_stream
 
@@ -33,16 +33,6 @@ LOG_SCHEMA = ("class_code string, year int, quarter int, total_score double, pap
               "previous_paper_count bigint, batch long, month date")
 
 
-def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows under ``path``, none before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _of_steps(table: DataFrame, steps: list) -> DataFrame:
     """Rows written by finished ``steps``; what a run that was cut off left behind is not read."""
     done = [(F.col("batch") == s.batch) & (F.col("month") == F.lit(s.month)) for s in steps]
@@ -94,12 +84,12 @@ def apply_month(features: DataFrame, area: str, batch: int, month: date) -> None
     last; a step that was cut off is written anew, a finished one is left alone.
     """
     spark = features.sparkSession
-    steps = sorted(_table(spark, f"{area}/steps", STEP_SCHEMA).collect(), key=lambda s: (s.batch, s.month))
+    steps = sorted(read_stored(spark, f"{area}/steps", STEP_SCHEMA).collect(), key=lambda s: (s.batch, s.month))
     if any((s.batch, s.month) == (batch, month) for s in steps):
         return
     own = f"batch={batch}/month={month}"
-    stored = _of_steps(_table(spark, f"{area}/papers", VERSION_SCHEMA), steps)
-    before = _of_steps(_table(spark, f"{area}/totals", TOTALS_SCHEMA), steps[-1:]).drop("batch", "month")
+    stored = _of_steps(read_stored(spark, f"{area}/papers", VERSION_SCHEMA), steps)
+    before = _of_steps(read_stored(spark, f"{area}/totals", TOTALS_SCHEMA), steps[-1:]).drop("batch", "month")
 
     order = F.struct("timestamp", "partition", "offset", "pos").alias("version")
     arrived = newest(features.where(F.col("id").isNotNull()).select("id", order, *decode.TYPED_COLUMNS[1:]))
@@ -135,8 +125,8 @@ def apply_month(features: DataFrame, area: str, batch: int, month: date) -> None
 
 def revision_log(spark: SparkSession, area: str) -> DataFrame:
     """What every month changed: one row per month and cell, with the values before and after."""
-    steps = _table(spark, f"{area}/steps", STEP_SCHEMA).collect()
-    log = _of_steps(_table(spark, f"{area}/log", LOG_SCHEMA), steps)
+    steps = read_stored(spark, f"{area}/steps", STEP_SCHEMA).collect()
+    log = _of_steps(read_stored(spark, f"{area}/log", LOG_SCHEMA), steps)
     return log.select("month", *CELL, "total_score", "paper_count", "previous_total_score", "previous_paper_count")
 
 
@@ -149,7 +139,7 @@ def revise_totals(spark: SparkSession, topics: Topics, area: str, trigger: dict
     """
     def sink(messages: DataFrame, batch: int) -> None:
         session = messages.sparkSession
-        earlier = [s.month for s in _table(session, f"{area}/steps", STEP_SCHEMA).where(F.col("batch") < batch).collect()]
+        earlier = [s.month for s in read_stored(session, f"{area}/steps", STEP_SCHEMA).where(F.col("batch") < batch).collect()]
         month = F.trunc(F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())), "month")
         if earlier:
             month = F.greatest(month, F.add_months(F.lit(max(earlier)), 1))

@@ -8,24 +8,14 @@ a batch retried after a lost executor or driver never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens.sources.messages import Topics, stream_messages
+from citelens.sources.tables import read_stored
 from citelens.streaming import decode
 
 
-def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batch folders of an idempotently written table (empty if none yet)."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def run_stream(query_builder, checkpoint: str, trigger: dict) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     q.awaitTermination()
@@ -35,28 +25,25 @@ def run_stream(query_builder, checkpoint: str, trigger: dict) -> None:
 
 FEATURE_TABLE_SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, pos int, id string, "
                         "public_date date, source double, co_authorship int, citation_count int, ref_count int, "
-                        "classes array<string>, batch_id long")
+                        "classes array<string>, batch_id long, status string")
 
 
-def drain_features(spark: SparkSession, topics: Topics, table: str, checkpoint: str,
-                   rejects: str | None = None, trigger: dict | None = None) -> None:
-    """Append the decoded features of all unread messages to ``table``.
+def drain_features(spark: SparkSession, topics: Topics, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append the decoded features of all unread messages to ``table``, partitioned by status.
 
-    Undecodable messages go to ``rejects`` with their reason when given.
+    Messages without a feature are kept there too, with their reason as status.
     The default trigger processes everything available and stops.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        decode.decoded_with_time(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        if rejects is not None:
-            decode.message_rejects(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        decode.checked_features(batch).write.mode("overwrite").partitionBy("status").parquet(f"{table}/batch_id={batch_id}")
 
     builder = stream_messages(spark, topics).writeStream.foreachBatch(sink)
     run_stream(builder, checkpoint, trigger or {"availableNow": True})
 
 
 def stored_features(spark: SparkSession, table: str) -> DataFrame:
-    return _read_batches(spark, table, FEATURE_TABLE_SCHEMA)
+    return read_stored(spark, table, FEATURE_TABLE_SCHEMA).where(F.col("status") == "ok").drop("status")
 
 
 def latest_stored_features(spark: SparkSession, table: str) -> DataFrame:
@@ -96,7 +83,7 @@ VERSION_SCHEMA = ("id string, version struct<timestamp: timestamp, partition: in
 
 def class_counts_of_versions(spark: SparkSession, versions: str) -> DataFrame:
     """Distinct papers per class over the newest stored version of each paper."""
-    stored = _read_batches(spark, versions, VERSION_SCHEMA)
+    stored = read_stored(spark, versions, VERSION_SCHEMA)
     newest = stored.groupBy("id").agg(F.max_by("classes", "version").alias("classes"))
     return (newest.select(F.explode("classes").alias("class_code"))
             .groupBy("class_code").agg(F.count(F.lit(1)).alias("paper_count")))
@@ -123,7 +110,7 @@ def approx_papers_per_topic(spark: SparkSession, topics: Topics, table: str, che
             .write.mode("overwrite").parquet(table)
 
     run_stream(sketches.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger or {"availableNow": True})
-    estimates = _read_batches(spark, table, "topic string, sketch binary, distinct_papers double")
+    estimates = read_stored(spark, table, "topic string, sketch binary, distinct_papers double")
     return estimates.select("topic", "distinct_papers")
 
 

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from citelens.functions.html import parse_html
 from citelens.operators import articles, ids, pages
 
@@ -191,3 +193,17 @@ def test_listing_profile(spark):
     # cancer 2020: two fetches of one search, 10 + 2 cards; only cards 0 of each have a usable page.
     assert got[("cancer", 2020)][:3] == (2, 2, 12) and got[("cancer", 2020)][3] == 2
     assert got[("biophysics", 2019)] == (1, 0, 0, 0, 0, 0, 0)
+
+
+def test_array_items_come_piece_by_piece():
+    import io
+
+    from citelens.sources.files import json_array_items
+
+    text = ' [ {"a": "]}, {", "é": [1]} , {"b": {"c": 2}}\n,{}]'.encode()
+    for chunk in (1, 2, 5, 1000):
+        assert list(json_array_items(io.BytesIO(text), chunk)) == ['{"a": "]}, {", "é": [1]}', '{"b": {"c": 2}}', "{}"]
+    assert list(json_array_items(io.BytesIO(b"[]"))) == []
+    for broken in (b"", b'{"a": 1}', b'[{"a": 1}', b'[{"a": 1}, 5]'):
+        with pytest.raises(ValueError):
+            list(json_array_items(io.BytesIO(broken)))

@@ -27,8 +27,8 @@ def tables(spark, data_root):
 def test_record_extractors_parse_once(tables, op):
     plan = plan_of(op(records.enveloped(tables["record_files"])))
     assert plan.count("parseJson") == 1
-    # The only Python stage decodes the UTF-16 members.
-    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [decode_utf16") == 1
+    # The only Python stage reads the UTF-16 members and those too large for the parser.
+    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [reduced_records") == 1 and "decode_utf16" in plan
     assert not any(s in plan for s in PYTHON_STAGES if s != "ArrowEvalPython")
 
 

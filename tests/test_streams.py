@@ -59,6 +59,23 @@ def test_replay_keeps_text(spark):
     assert raw["N1"].Class == "BIOC" and raw["p1"].source == "1"
 
 
+def test_replay_keeps_the_spelling_of_numbers(spark):
+    values = [b'{"id": "1", "source": 1.0, "Class": ["A", "B"]}', b'[7, "x", {"id": "2", "source": 1.50, "refCount": 3}, {"id": 3}]', b"{", b"5"]
+    rows = [("t", 0, k, None, v) for k, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    got = {(r.offset, r.pos): (r.id, r.source, r.refCount, r.Class) for r in decode.raw_features(messages).collect()}
+    assert got == {(0, 0): ("1", "1.0", None, '["A","B"]'), (1, 2): ("2", "1.5", "3", None), (1, 3): ("3", None, None, None)}
+
+
+def test_rejects_are_stored_with_the_features(spark, scratch):
+    _write(spark, first_batch(), f"{scratch}/topics")
+    runs.drain_features(spark, Topics(path=f"{scratch}/topics"), f"{scratch}/table", f"{scratch}/ck")
+    messages = frame(spark, first_batch())
+    stored = spark.read.parquet(f"{scratch}/table").where("status <> 'ok'")
+    assert {(r.offset, r.status) for r in stored.collect()} == {(r.offset, r.reason) for r in decode.message_rejects(messages).collect()}
+    assert runs.stored_features(spark, f"{scratch}/table").count() == decode.decode_messages(messages).count()
+
+
 def _write(spark, rows, folder):
     frame(spark, rows).write.mode("append").parquet(folder)
 
