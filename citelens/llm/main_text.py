@@ -1,9 +1,10 @@
 """Main text of web pages by a maximum-scoring subsequence.
 
 A page is a row of words and tags.  Words score 1; a tag costs the more, the
-rarer it is inside the content of labelled pages.  One scan finds the
-contiguous stretch of highest total, which is the article: menus and page
-furniture are short texts between costly tags.  Elements that never belong to
+more it is a sign of page furniture rather than content in labelled pages.  One
+scan finds the contiguous stretch of highest total, which is the article: menus
+and page furniture are short texts between costly tags.  Inside an ``article``
+element tags are free, as all of it is content.  Elements that never belong to
 an article (scripts, forms, adverts, comments and so on) are left out first.
 """
 
@@ -37,12 +38,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr"}
-# Words that a tag never seen in content outweighs, and labelled pages to learn the costs from.
-DEAREST = 500.0
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words that the border of a page or an article outweighs.
+BORDERS = {"<html", "</html", "<body", "</body", "<article", "</article"}
+BORDER_COST = 500.0
 # Cost of a tag that no labelled page holds.
 UNSEEN = 0.25
 # Stands where an element was left out; it ends a block and costs nothing.
 BREAK = "<>"
+# Labelled pages to learn the costs from.
 SAMPLE_PAGES = 1000
 
 
@@ -75,8 +79,24 @@ def frames(page: str) -> set[int]:
     return around or set()
 
 
-def parts(page: str) -> Iterator[tuple[str, str]]:
-    """("text", text) and ("<name" or "</name", "") in page order, without what never is content."""
+def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element never is content, by its name or what its attributes call it.
+
+    Headings and inline elements are never called furniture: many sites name
+    a heading after its words.
+    """
+    if name in NEVER_CONTENT or name == "header" and not in_article:
+        return True
+    if name in HEADINGS or name in INLINE or name in ("html", "body", "article", "main"):
+        return False
+    return any(FURNITURE.search(a or b or c) for a, b, c in NAMING.findall(attributes or ""))
+
+
+def parts(page: str, furniture: bool = False) -> Iterator[tuple[str, str]]:
+    """("text", text) and ("<name" or "</name", "") in page order, without what never is content.
+
+    With ``furniture``, only elements that hold no markup are left out.
+    """
     at, skipped, depth, inside = 0, "", 0, 0
     around = frames(page)
     for tag in MARKUP.finditer(page):
@@ -99,9 +119,7 @@ def parts(page: str) -> Iterator[tuple[str, str]]:
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
         if not closing and name not in VOID and tag.start() not in around and (
-                name in NEVER_CONTENT or name == "header" and not inside
-                or name not in ("html", "body", "article", "main") and tag[3]
-                and any(FURNITURE.search(a or b or c) for a, b, c in NAMING.findall(tag[3]))):
+                name in RAW or not furniture and is_furniture(name, tag[3], inside > 0)):
             if name in RAW:
                 at = raw_end(page, name, at)
             elif not tag[3].endswith("/"):
@@ -114,27 +132,48 @@ def parts(page: str) -> Iterator[tuple[str, str]]:
         yield "text", page[at:]
 
 
-def tag_costs(pages: list[str]) -> dict[str, float]:
-    """Cost in words of each tag, from pages whose content is labelled by an ``article`` element."""
-    inner, outer = Counter(), Counter()
+def kind_counts(pages: list[str]) -> Counter:
+    """How often each (kind, inside an article?) occurs in pages that label their content by an ``article`` element.
+
+    Kinds are tags and "text", which counts words.
+    """
+    counts = Counter()
     for page in pages:
         depth = 0
-        for kind, _ in parts(page):
-            if kind == "text":
-                continue
+        for kind, text in parts(page, furniture=True):
             depth -= kind == "</article"
-            (inner if depth > 0 else outer)[kind] += 1
+            counts[kind, depth > 0] += len(html.unescape(text).split()) if kind == "text" else 1
             depth += kind == "<article"
-    return {tag: DEAREST * outer[tag] / (inner[tag] + outer[tag]) for tag in inner | outer} | {BREAK: 0.0}
+    return counts
+
+
+def tag_costs(counts: Counter) -> dict[str, float]:
+    """Cost in words of each tag outside articles, from :func:`kind_counts`.
+
+    A word speaks for content, and a tag against it, by the logarithm of how
+    much more often it is found on one side than on the other; the cost
+    is the ratio of the two.
+    """
+    kinds = {kind for kind, _ in counts}
+    content, rest = (sum(n for (_, side), n in counts.items() if side is inside) + len(kinds) for inside in (True, False))
+
+    def evidence(kind: str) -> float:
+        return math.log((counts[kind, True] + 1) / content) - math.log((counts[kind, False] + 1) / rest)
+
+    word = max(evidence("text"), 0.1)
+    costs = {kind: max(0.0, -evidence(kind) / word) for kind in kinds if kind != "text"}
+    return costs | dict.fromkeys(BORDERS, BORDER_COST) | {BREAK: 0.0}
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The main text of ``page``: one line per block, white space collapsed; empty if there is none."""
     tokens = [(kind, html.unescape(text)) for kind, text in parts(page or "")]
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    best, total, start, region, depth = 0.0, 0.0, 0, (0, 0), 0
     for k, (kind, text) in enumerate(tokens):
         if kind != "text":
-            total -= costs.get(kind, UNSEEN)
+            depth = max(0, depth + (kind == "<article") - (kind == "</article"))
+            if not depth or kind in BORDERS:
+                total -= costs.get(kind, UNSEEN)
         elif words := len(text.split()):
             if total <= 0:
                 total, start = 0.0, k
@@ -154,9 +193,20 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
 
 
 def fit_tag_costs(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Costs learned from about ``sample_pages`` rows of ``pages`` (page_id, html): those with one article element."""
-    sample = drawn(pages.select("page_id", "html"), "page_id", sample_pages)
-    return tag_costs([row.html for row in sample.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1).collect()])
+    """Costs learned from about ``sample_pages`` rows of ``pages`` (page_id, html): those with one article element.
+
+    Pages are counted where they are read; the driver gets one number per kind of tag.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = kind_counts(batch["html"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in counts], pa.string()), pa.array([i for _, i in counts], pa.bool_()),
+                                              pa.array(list(counts.values()), pa.int64())], names=["kind", "inside", "n"])
+
+    sample = drawn(pages.select("page_id", "html"), "page_id", sample_pages).where(
+        F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1)
+    found = sample.select("html").mapInArrow(count, "kind string, inside boolean, n long").groupBy("kind", "inside").agg(F.sum("n").alias("n"))
+    return tag_costs(Counter({(r.kind, r.inside): r.n for r in found.collect()}))
 
 
 def main_texts(pages: DataFrame, costs: dict[str, float]) -> DataFrame:

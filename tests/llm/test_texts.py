@@ -133,10 +133,29 @@ def test_main_text_is_the_article(spark):
 @pytest.mark.parametrize("frame", ['div class="site-content has-sidebar"', 'div class="layout no-sidebar"', 'div class="widget"', "form"])
 def test_the_frame_around_an_article_is_kept(frame):
     page = PAGE.format("<p>end").replace("<article>", f"<{frame}><article>").replace("</article>", f"</article></{frame.split()[0]}>")
-    costs = main_text.tag_costs([PAGE])
+    costs = main_text.tag_costs(main_text.kind_counts([PAGE]))
     assert main_text.main_text(page, costs) == "A & B\none two\nthree four\nend"
 
 
+@pytest.mark.parametrize("name", ["search", "comments", "share"])
+def test_headings_named_like_furniture_are_kept(name):
+    page = PAGE.format(f'<h2 id="{name}">About {name}</h2><p>more <span class="{name}">words</span></p><div class="{name}">gone</div>')
+    text = main_text.main_text(page, main_text.tag_costs(main_text.kind_counts([PAGE])))
+    assert text == f"A & B\none two\nthree four\nAbout {name}\nmore words"
+
+
+def test_tag_costs_find_the_text_of_pages_without_an_article_element():
+    def page(k, article):
+        menu = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in words(k, 30).split())
+        body = "".join(f"<p>{words(k * 50 + n, 25)} <a>{words(n, 2)}</a> {words(k + n, 20)}</p>" for n in range(6))
+        return f"<html><body><div class='top-list'><ul>{menu}</ul></div><{article}><h1>{words(k, 5)}</h1>{body}</{article}>" \
+               f"<div class='more-list'><ul>{menu}</ul></div></body></html>"
+
+    costs = main_text.tag_costs(main_text.kind_counts([page(k, "article") for k in range(20)]))
+    for k in range(20, 30):
+        assert main_text.main_text(page(k, "div"), costs) == main_text.main_text(page(k, "article"), costs) != ""
+
+
 @pytest.mark.parametrize("digits, good", [("4111111111111111", True), ("4111111111111112", False)])
 def test_luhn(digits, good):
     assert personal_data.passes_luhn(digits) == good
