@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 from array import array
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -41,6 +43,7 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.find = split_pattern(pattern).findall
+        self.find_from = split_pattern(pattern).finditer
         tails: dict[bytes, set[int]] = defaultdict(set)
         for token in ranks:
             if len(token) > 2:
@@ -116,6 +119,60 @@ class PrefixEncoder:
         return self.spelled.join(ids)
 
 
+class EditableText:
+    """A text with its ids, which follow appends and edits without encoding all of it again.
+
+    Of every match of the split pattern, the last token of each byte prefix is
+    kept.  What a change can't reach stays as it is, and a match that only
+    grows or changes its end goes on from the prefixes it shares.
+    """
+
+    # Characters behind a match that decide where it ends.
+    SEEN_AHEAD = 2
+
+    def __init__(self, encoder: PrefixEncoder, text: str = ""):
+        self.encoder, self.text = encoder, ""
+        self.starts: list[int] = []
+        self.tables: list[list[int]] = []
+        self.replace(0, 0, text)
+
+    def append(self, text: str) -> None:
+        self.replace(len(self.text), len(self.text), text)
+
+    def replace(self, start: int, end: int, new: str) -> None:
+        """Put ``new`` in the place of the characters from ``start`` to before ``end``."""
+        old, behind, shift = self.text, start + len(new), len(new) - (end - start)
+        self.text = old[:start] + new + old[end:]
+        ends = [*self.starts[1:], len(old)]
+        first = bisect_right(ends, start - self.SEEN_AHEAD, hi=len(self.starts))
+        at = self.starts[first] if first < len(self.starts) else len(old)
+        starts, tables, rest = [], [], len(self.starts)
+        for match in self.encoder.find_from(self.text, at):
+            same = bisect_left(self.starts, match.start() - shift)
+            if match.start() >= behind and same < len(self.starts) and self.starts[same] == match.start() - shift:
+                rest = same  # from here on, all matches are as they were
+                break
+            data, table = match[0].encode(), [-1]
+            if not starts and first < len(self.starts):
+                before = old[at:ends[first]].encode()
+                table = self.tables[first][:len(os.path.commonprefix([data, before])) + 1]
+            for size in range(len(table), len(data) + 1):
+                table.append(self.encoder.last_token(data, size, table.__getitem__))
+            starts.append(match.start())
+            tables.append(table)
+        self.starts[first:] = starts + [s + shift for s in self.starts[rest:]]
+        self.tables[first:] = tables + self.tables[rest:]
+
+    def ids(self) -> list[int]:
+        found = []
+        for table in reversed(self.tables):
+            end = len(table) - 1
+            while end:
+                found.append(table[end])
+                end -= len(self.encoder.bytes_of[table[end]])
+        return found[::-1]
+
+
 class SpellingTable:
     """Byte strings by number, joined for whole arrays of numbers at once."""
 

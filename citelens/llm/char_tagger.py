@@ -110,15 +110,14 @@ class CharTagger:
                 self.weights[k] = self.weights[k] - now * mean[k] / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
         return float(np.mean(losses[-20:]))
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The most probable tags of each window as a whole."""
-        score, _ = self.emissions(x)
+    def path(self, score: np.ndarray) -> np.ndarray:
+        """The most probable tags of each row as a whole, from its scores (rows, length, tags)."""
         best, came = score[:, 0], []
-        for t in range(1, x.shape[1]):
+        for t in range(1, score.shape[1]):
             ways = best[:, :, None] + self.weights["next"]
-            came.append(ways.argmax(axis=1))
+            came.append(ways.argmax(axis=1).astype(np.int8))
             best = ways.max(axis=1) + score[:, t]
         path = [best.argmax(axis=1)]
         for back in reversed(came):
-            path.append(back[np.arange(len(x)), path[-1]])
+            path.append(back[np.arange(len(score)), path[-1]])
         return np.stack(path[::-1], axis=1)

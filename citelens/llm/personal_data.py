@@ -2,8 +2,8 @@
 
 Patterns and checksums find the plain forms.  A character tagger, trained on
 those and on disguised variants of them, adds forms that no pattern spells
-out.  It reads overlapping windows, and every character takes its tag from
-the window that shows most of its surroundings.  All four kinds hold a digit
+out.  It reads overlapping windows, joins their scores and decodes each
+stretch of them as a whole.  All four kinds hold a digit
 or an "@", so windows without either can't hold any and are passed over.
 """
 
@@ -32,7 +32,12 @@ SIGN = re.compile(r"[0-9@]")
 
 WINDOW = 96
 HALF = WINDOW // 2
+# How much each place of a window counts where windows overlap.
+WEIGHTS = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1).astype(np.float32)
 SAMPLE_DOCS = 12_000
+SAMPLE_WINDOWS = 100_000
+# What a tagged address must show at least: words on both sides of the "@" and a name with a dot behind it.
+ADDRESS = re.compile(r"\w\s*@\s*\w.*?\.\s*\w", re.S)
 # Character codes: one for each ASCII mark, and one each for letters by case, digits, white space and the rest.
 CODES = np.array([ord(" ") if chr(c).isspace() else ord("0") if chr(c).isdigit() else ord("A") if chr(c).isupper()
                   else ord("a") if chr(c).isalpha() else c for c in range(128)] + [1], np.int64)
@@ -108,48 +113,106 @@ def disguised(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join([*out, text[at:]]), moved
 
 
-def fit_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 300) -> CharTagger | None:
+def training_windows(text: str, most: int = 40) -> Iterator[tuple[bytes, bytes]]:
+    """Codes and tags of up to ``most`` windows, spread over the whole text, plain and disguised."""
+    plain = pattern_spans(text)
+    for own, spans in [(text, plain)] + [disguised(text, plain)] * bool(plain):
+        codes, tags = character_codes(own), np.zeros(len(own), np.uint8)
+        for kind, start, end in spans:
+            tags[start:end] = KINDS.index(kind) + 1
+        starts = windows(own)
+        for start in starts[::max(1, -(-len(starts) // most))]:
+            yield cut(codes, start).astype(np.uint8).tobytes(), cut(tags, start).tobytes()
+
+
+def fit_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 300,
+               sample_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
     """Train on about ``sample_docs`` rows of ``docs`` (doc_id, text), labelled by the patterns.
 
     Only texts that hold a digit or an "@" teach anything; None if there is
-    no such text.
+    no such text.  Windows are cut out where the texts are read; the driver
+    gets ``sample_windows`` of them at most, of 200 bytes each.
     """
-    sample = drawn(docs.select("doc_id", "text"), "doc_id", sample_docs).where(F.col("text").rlike("[0-9@]")).collect()
-    inputs, tags = [], []
-    for row in sorted(sample, key=lambda r: (r.doc_id or 0, r.text)):
-        plain = pattern_spans(row.text)
-        for text, spans in [(row.text, plain)] + [disguised(row.text, plain)] * bool(plain):
-            codes = character_codes(text)
-            own = np.zeros(len(codes), np.int64)
-            for kind, start, end in spans:
-                own[start:end] = KINDS.index(kind) + 1
-            for start in windows(text)[:40]:
-                inputs.append(cut(codes, start))
-                tags.append(cut(own, start))
-    if not inputs:
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair for text in batch["text"].to_pylist() for pair in training_windows(text)]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], pa.binary()) for side in (0, 1)], names=["codes", "tags"])
+
+    sample = drawn(docs.select("doc_id", "text"), "doc_id", sample_docs).where(F.col("text").rlike("[0-9@]"))
+    rows = sample.select("text").mapInArrow(prepare, "codes binary, tags binary").orderBy(
+        F.xxhash64("codes", "tags"), "codes", "tags").limit(sample_windows).collect()
+    if not rows:
         return None
+    inputs, tags = (np.frombuffer(b"".join(row[side] for row in rows), np.uint8).reshape(-1, WINDOW).astype(np.int64) for side in (0, 1))
     tagger = CharTagger(129, len(KINDS) + 1)
-    tagger.fit(np.stack(inputs), np.stack(tags), steps)
+    tagger.fit(inputs, tags, steps)
     return tagger
 
 
+def stretches(starts: set[int]) -> list[tuple[int, int]]:
+    """First start and number of each row of overlapping windows."""
+    found: list[tuple[int, int]] = []
+    for start in sorted(starts):
+        if found and start == found[-1][0] + found[-1][1] * HALF:
+            found[-1] = (found[-1][0], found[-1][1] + 1)
+        else:
+            found.append((start, 1))
+    return found
+
+
+def tags_of_stretches(codes: list[np.ndarray], places: list[tuple[int, int, int]], tagger: CharTagger) -> list[np.ndarray]:
+    """Tags of each stretch (text, first start, windows): its windows' scores are joined, then decoded as one row."""
+    every = [(k, start + n * HALF) for k, start, count in places for n in range(count)]
+    scores = np.concatenate([tagger.emissions(np.stack([cut(codes[k], start) for k, start in every[a:a + 2048]]))[0]
+                             for a in range(0, len(every), 2048)])
+    # A window knows most about its middle.
+    scores *= WEIGHTS[None, :, None]
+    out, at = [], 0
+    for _, _, count in places:
+        own = np.zeros(((count + 1) * HALF, scores.shape[2]), scores.dtype)
+        weight = np.zeros(len(own), scores.dtype)
+        for n in range(count):
+            own[n * HALF:n * HALF + WINDOW] += scores[at + n]
+            weight[n * HALF:n * HALF + WINDOW] += WEIGHTS
+        at += count
+        out.append(own / weight[:, None])
+    tags: list[np.ndarray] = [None] * len(out)
+    for length in {len(own) for own in out}:
+        alike = [k for k, own in enumerate(out) if len(own) == length]
+        for k, path in zip(alike, tagger.path(np.stack([out[k] for k in alike]))):
+            tags[k] = path
+    return tags
+
+
 def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
-    """Spans that the tagger finds in each text."""
-    places = [(k, start) for k, text in enumerate(texts) for start in windows(text)]
-    codes = {k: character_codes(texts[k]) for k in dict.fromkeys(k for k, _ in places)}
-    tags: dict[int, np.ndarray] = {k: np.zeros(len(c), np.int8) for k, c in codes.items()}
-    for first in range(0, len(places), 2048):
-        some = places[first:first + 2048]
-        for (k, start), found in zip(some, tagger.decode(np.stack([cut(codes[k], start) for k, start in some]))):
-            # The middle of a window: there it knows more of both sides than its neighbours do.
-            a, b = start + HALF // 2, start + HALF // 2 + HALF
-            tags[k][max(a, 0):b] = found[max(a, 0) - start:b - start][:max(0, len(tags[k]) - max(a, 0))]
+    """Spans that the tagger finds in each text.
+
+    Windows around digits and "@" are read; while a span touches the edge of
+    what was read, twice as much beyond it is read as well.
+    """
+    wanted = {k: set(found) for k, text in enumerate(texts) if (found := windows(text))}
+    codes = [character_codes(text) if k in wanted else np.zeros(0, np.uint8) for k, text in enumerate(texts)]
     spans: list[list[Span]] = [[] for _ in texts]
-    for k, own in tags.items():
-        edges = np.flatnonzero(np.diff(own, prepend=0, append=0))
-        for a, b in zip(edges, edges[1:]):
-            if own[a]:
-                spans[k].append((KINDS[own[a] - 1], int(a), int(b)))
+    further = 1
+    while wanted:
+        places = [(k, *stretch) for k, starts in wanted.items() for stretch in stretches(starts)]
+        for k in wanted:
+            spans[k] = []
+        more: dict[int, set[int]] = {}
+        for a in range(0, len(places), 1000):
+            some = places[a:a + 1000]
+            for (k, start, count), tags in zip(some, tags_of_stretches(codes, some, tagger)):
+                edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
+                for first, last in zip(edges, edges[1:]):
+                    if tags[first]:
+                        spans[k].append((KINDS[tags[first] - 1], max(start + first, 0), min(start + last, len(texts[k]))))
+                if tags[0] and start > 0:
+                    more.setdefault(k, set()).update(range(max(start - further * HALF, -HALF), start, HALF))
+                end = start + len(tags)
+                if tags[-1] and end < len(texts[k]):
+                    more.setdefault(k, set()).update(range(end - HALF, min(end + (further - 1) * HALF, len(texts[k])), HALF))
+        wanted = {k: wanted[k] | starts for k, starts in more.items()}
+        further *= 2
     return spans
 
 
@@ -164,7 +227,7 @@ def personal_spans(texts: list[str | None], tagger: CharTagger | None) -> list[t
     for text, tagged in zip(texts, tagged_spans(texts, tagger) if tagger else [[]] * len(texts)):
         base = pattern_spans(text) if SIGN.search(text) else []
         more = [(kind, a, b) for kind, a, b in tagged
-                if plausible(kind, text[a:b]) and not text[a - 1:a].isalnum() and not text[b:b + 1].isalnum()
+                if plausible(kind, text[a:b]) and (kind != "email" or ADDRESS.search(text[a:b])) and not text[a - 1:a].isalnum() and not text[b:b + 1].isalnum()
                 and not text[a].isspace() and not text[b - 1].isspace() and all(b <= c or d <= a for _, c, d in base)]
         out.append((base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return out

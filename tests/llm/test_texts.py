@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from citelens.llm import language, main_text, near_copies, personal_data
+from citelens.llm.char_tagger import CharTagger
 
 DOCS = "doc_id long, text string, lang string, lang_pred string, kept string"
 
@@ -115,6 +117,55 @@ def test_personal_data_is_masked_and_the_rest_kept(spark):
     assert personal_data.fit_tagger(docs.limit(0)) is None
 
 
+def test_the_tagger_finds_disguised_forms_whole(spark):
+    # Made up for the test: no real addresses or numbers.
+    def line(k):
+        host = ".".join(words(k + n, 1) for n in range(1 + k % 7))
+        found = (f"{words(k, 1)}.{k}@{host}.example.org", f"+1 (555) 555-{1000 + k}", f"{k} of {k + 7} @ once")[k % 3]
+        return f"{words(k, 12)} {found} {words(k + 99, 12)}"
+
+    docs = spark.createDataFrame([(k, line(k), None, None, None) for k in range(900)], DOCS)
+    tagger = personal_data.fit_tagger(docs)
+    wanted = found = extra = 0
+    for k in range(2000, 2300):
+        text, spans = personal_data.disguised(line(k), personal_data.pattern_spans(line(k)))
+        ((_, everything),) = personal_data.personal_spans([text], tagger)
+        wanted += len(spans)
+        found += len(set(spans) & set(everything))
+        extra += len(set(everything) - set(spans))
+    assert wanted == 200 and found >= 180 and extra <= 10, (found, extra)
+
+
+class EverythingFound:
+    """Stands for a tagger that takes every letter, digit and mark between two brackets for an address."""
+
+    weights = {"next": np.zeros((5, 5))}
+
+    def emissions(self, x):
+        scores = np.zeros((*x.shape, 5))
+        inside = (x != ord(" ")) & (x != 0)
+        scores[..., 1] = np.where(inside, 1, -1)
+        return scores, ()
+
+    path = CharTagger.path
+
+
+def test_long_spans_are_read_to_their_end():
+    long = "a" * 700 + "@" + "b" * 900 + ".c"
+    for text in (f"x {long} y", long, f"{long} 5 {long}"):
+        (spans,) = personal_data.tagged_spans([text], EverythingFound())
+        assert {text[a:b] for _, a, b in spans} >= {long} and all(text[a:b] in (long, "5", "x", "y") for _, a, b in spans)
+
+
+def test_training_windows_come_from_the_whole_text():
+    text = " ".join(f"{words(k, 20)} {k}" for k in range(300)) + " last@example.org"
+    found = [codes for codes, _ in personal_data.training_windows(text, 40)]
+    codes = personal_data.character_codes(text)
+    places = {personal_data.cut(codes, start).astype(np.uint8).tobytes(): start for start in personal_data.windows(text)}
+    starts = [places[own] for own in found if own in places]
+    assert 20 <= len(starts) <= 80 and min(starts) < 0.1 * len(text) and max(starts) > 0.9 * len(text)
+
+
 PAGE = """<html><head><title>t</title><script>var t="</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
 <div class="ad">Buy this now</div><article><h1>A &amp; B</h1><p><b>one  two<br><p>three&nbsp;<i>fo</i>ur</p>{}</article>
 <div id="comments"><p>Nice post, thank you all for it</p></div><footer>&copy; x</footer></body></html>"""

@@ -42,6 +42,28 @@ def test_ids_equal_those_of_the_libraries(ranks):
         assert encoder.decode(np.array(want, np.int64)) == text.encode()
 
 
+def test_edited_texts_have_the_ids_of_the_whole_text(ranks):
+    encoder, memory = byte_pairs.rank_encoder(ranks)
+    rng = random.Random(8)
+    for _ in range(60):
+        text = byte_pairs.EditableText(encoder, "".join(rng.choices(BITS, k=20)))
+        for _ in range(25):
+            start = rng.randint(0, len(text.text))
+            end = min(len(text.text), start + rng.choice([0, 0, 1, 5]))
+            text.replace(start, end, "".join(rng.choices(BITS, k=rng.randint(0, 3))))
+            assert text.ids() == np.frombuffer(memory.ids(text.text), "<u4").tolist()
+            text.append(rng.choice(BITS))
+            assert text.ids() == np.frombuffer(memory.ids(text.text), "<u4").tolist()
+
+
+def test_an_append_looks_up_new_prefixes_only(ranks, monkeypatch):
+    encoder, _ = byte_pairs.rank_encoder(ranks)
+    text, looked_up, real = byte_pairs.EditableText(encoder, "some words " * 200 + "unmista"), [], encoder.last_token
+    monkeypatch.setattr(encoder, "last_token", lambda data, size, before: looked_up.append(size) or real(data, size, before))
+    text.append("kable")
+    assert len(looked_up) == len("kable")
+
+
 def test_matrix_rows_hold_every_token_once(docs, ranks):
     encoder, found = text_encoder(ranks), {}
     rows = token_matrix.token_matrix(docs, ranks, width=64).collect()
