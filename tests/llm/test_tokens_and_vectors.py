@@ -111,6 +111,18 @@ def test_shards_hold_every_row_once(docs):
     assert shards.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_all_columns_and_are_written_apart(spark, scratch):
+    names = ["_many", "_tie", "bucket", "record", "row", "key", "size", "slot"]
+    rows = [(k, f"text {k}", *(f"{name} {k}" for name in names)) for k in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{name} string" for name in names))
+    dealt = shards.shuffle_into_shards(table, 4, bucket_bytes=100)
+    assert dealt.columns == ["doc_id", "text", *names[:-1], "shard", "slot"]
+    assert {tuple(r)[:9] for r in dealt.collect()} == {r[:9] for r in rows}
+    shards.write_shards(dealt, f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert sorted((r.shard, r.slot, r.doc_id) for r in written.collect()) == sorted((r.shard, r.slot, r.doc_id) for r in dealt.collect())
+
+
 def test_rows_that_share_a_key_are_mixed_with_the_others(spark):
     rows = [(None, f"text {k}") for k in range(300)] + [(7, "the same")] * 300
     found = shards.shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4, bucket_bytes=500).collect()
