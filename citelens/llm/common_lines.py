@@ -168,7 +168,8 @@ def without_common_lines(docs: DataFrame, key: str = "doc_id", least_docs: int =
     bitmaps = line_bitmaps(identified(docs, key), least_docs, least_length).withColumnsRenamed({"key": "_key", "text_id": "_id"})
     whole = docs.select(F.struct(*rest).alias("row"), F.col(key).alias("key"), F.xxhash64("text").alias("text_id"),
                         F.col("text").cast("binary").alias("text"))
-    joined = whole.join(bitmaps, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_id") == F.col("_id")), "left")
+    # Texts are moved once at every input size; of the two sides only the small bitmaps are held in memory.
+    joined = whole.join(bitmaps.hint("shuffle_hash"), F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_id") == F.col("_id")), "left")
     schema = T.StructType([whole.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()),
                            T.StructField("n_dropped", T.LongType())])
 
