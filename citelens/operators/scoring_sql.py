@@ -107,3 +107,13 @@ SELECT id, strftime(public_date, '%d/%m/%Y') AS publicDate, source::VARCHAR AS s
        '[''' || array_to_string(classes, ''', ''') || ''']' AS Class
 FROM typed
 """
+
+TOP_PAPERS_SQL = f"""
+WITH {TYPED_PAPERS},
+m AS (SELECT max(c) mc, max(r) mr, max(a) ma FROM typed),
+pairs AS (SELECT DISTINCT unnest(classes) AS class_code, year(public_date)::INTEGER AS year, id, {_SCORE} AS score, c FROM typed, m)
+SELECT class_code, year, (row_number() OVER best)::INTEGER AS rank, id, score, c AS citation_count
+FROM pairs WHERE year IS NOT NULL AND score IS NOT NULL
+WINDOW best AS (PARTITION BY class_code, year ORDER BY score DESC, id)
+QUALIFY row_number() OVER best <= 10
+"""
