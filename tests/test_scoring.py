@@ -97,6 +97,7 @@ def test_profiles(spark):
     ("by_file", scoring_sql.QUARTERLY_SCORES_BY_FILE_SQL),
     ("papers", scoring_sql.PAPER_SCORES_SQL),
     ("class_counts", scoring_sql.CLASS_COUNTS_SQL),
+    ("top_papers", scoring_sql.TOP_PAPERS_SQL),
     ("dataset", scoring_sql.DATASET_COUNTS_SQL),
     ("clean", scoring_sql.CLEAN_FEATURES_SQL),
 ])
@@ -110,6 +111,7 @@ def test_matches_reference_sql(spark, data_root, name, sql):
             "source_file", *scoring.TOTALS_COLUMNS),
         "papers": lambda: scoring.paper_scores(raw),
         "class_counts": lambda: scoring.class_counts(raw),
+        "top_papers": lambda: scoring.top_papers(raw),
         "dataset": lambda: scoring.dataset_counts(raw),
         "clean": lambda: feat.clean_features(raw),
     }
