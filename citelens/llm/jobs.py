@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citelens.llm import (byte_pairs, common_lines, language, main_text, near_copies, packing, personal_data, shards,
                           target_sampling, token_matrix, vector_groups, vector_search)
 from citelens.llm.stored import stored
-from citelens.llm.text_ids import tokenizer_file
+from citelens.llm.text_ids import special_tokens, tokenizer_file
 from citelens.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -26,8 +26,9 @@ def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of 1024 tokens."""
-    pieces = packing.document_pieces(read_table(spark, folder, "documents"), tokenizer_file(RANKS))
+    """Every document's pieces and their places in sequences of 1024 tokens, special tokens in the texts recognised."""
+    pieces = packing.document_pieces(read_table(spark, folder, "documents"), tokenizer_file(RANKS),
+                                     special=special_tokens(tokenizer_file("byte_bpe_50k.json")))
     return packing.pack_pieces(stored(pieces, "pieces"))
 
 

@@ -24,18 +24,20 @@ from citelens.llm.text_ids import text_encoder
 GROUP_PIECES = 5_000
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, width: int = 1024, end_id: int = 2) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer: str, width: int = 1024, end_id: int = 2,
+                    special: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Token pieces of ``docs`` (doc_id, text): doc_id, piece, start, length, ids_crc32.
 
     A document is its ids and ``end_id``; null texts count as empty.  Only
     documents longer than ``width`` are cut, and only their first piece may be
     shorter.  The checksum covers the piece's ids as unsigned little-endian
-    32-bit numbers.
+    32-bit numbers.  ``special`` tokens (text, id) are recognised in the
+    texts; by default there are none.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, special=special)
         for batch in batches:
             rows = []
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

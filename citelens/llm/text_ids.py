@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from array import array
@@ -69,17 +70,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(path: str, pattern: str = SPLIT_PATTERN) -> WordMemory:
-    """Encoder of the rank file ``path``; ids are unsigned 32-bit numbers, without special tokens.
+def text_encoder(path: str, pattern: str = SPLIT_PATTERN, special: tuple[tuple[str, int], ...] = ()) -> WordMemory:
+    """Encoder of the rank file ``path``; ids are unsigned 32-bit numbers.
 
-    One per worker process and file.
+    Where a text holds one of the ``special`` tokens (text without white
+    space, id), it gets that token's id; without any, such text is read like
+    all other.  One encoder per worker process and file.
     """
     import tiktoken
 
-    encode = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens=dict(special))
+    encode = functools.partial(encoding.encode, allowed_special="all") if special else encoding.encode_ordinary
     return WordMemory(lambda text: array("I", encode(text)).tobytes())
 
 
+def special_tokens(path: str) -> tuple[tuple[str, int], ...]:
+    """The special tokens (text, id) that a tokenizer's JSON file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"] if token["special"])
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: the TOKENIZER_DIR environment variable)."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
