@@ -24,6 +24,9 @@ from citelens.llm.text_ids import END_MARKS
 ORDER = 4
 # Labelled documents per language that the models and limits are fitted on.
 SAMPLE_DOCS = 600
+# Longer texts of the sample give this many windows of this many characters, spread evenly from start to end.
+WINDOWS = 16
+WINDOW_CHARS = 1_000
 UNKNOWN = "und"
 # Standard deviation of a letter's log probability, rounded up.
 LETTER_SPREAD = 2.0
@@ -202,11 +205,20 @@ class TextScorer:
         return m.languages[best], float(1 / np.exp(total[:-1] - total[best]).sum()), bool(far)
 
 
+def spread_windows(text: str) -> F.Column:
+    """The text column itself, or ``WINDOWS`` windows from all over it if it is longer than they are."""
+    beyond = F.char_length(text) - WINDOW_CHARS
+    windows = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS - 1)), lambda k: F.substring(
+        F.col(text), (F.floor(k * beyond / (WINDOWS - 1)) + 1).cast("int"), F.lit(WINDOW_CHARS)))
+    return F.when(beyond > (WINDOWS - 1) * WINDOW_CHARS, F.array_join(windows, " ")).otherwise(F.col(text))
+
+
 def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModels | None:
     """Fit models on ``labelled`` (doc_id, text, lang), about ``sample_docs`` documents per language.
 
     Documents are drawn by a hash of their id; a language with fewer gives
-    all.  Every fifth is held back to set the limits for rejection; a language
+    all.  Of a very long one only windows are read (``spread_windows``), so
+    the sample is bounded in size as well.  Every fifth is held back to set the limits for rejection; a language
     with fewer than five has none to spare, and rejects only what fits no
     better than random letters.  Rows without text or language aren't used.
     None if nothing is left.
@@ -217,7 +229,8 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
         return None
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], sample_docs / row["count"])])
     draw = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", "doc_id", "text")
+    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).select(
+        "lang", "doc_id", spread_windows("text").alias("text"))
     texts: dict[str, list[str]] = {}
     for lang, _, text in sorted(drawn.collect(), key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2])):
         if LETTERS.search(text):

@@ -42,6 +42,16 @@ def test_an_unknown_language_in_the_same_letters_is_rejected(spark):
     assert [r.lang_rejected for r in found] == [r.lang is None for r in found]
 
 
+def test_long_texts_are_sampled_from_start_to_end(spark):
+    most = language.WINDOWS * language.WINDOW_CHARS
+    texts = ["short", "x" * most, "".join(f"{k:09} " for k in range(50_000)), None]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = [r.sample for r in table.select("doc_id", language.spread_windows("text").alias("sample")).orderBy("doc_id").collect()]
+    assert found[:2] == texts[:2] and found[3] is None
+    assert len(found[2]) == most + language.WINDOWS - 1
+    assert found[2].startswith("000000000 ") and found[2].endswith("000049999 ") and " 0000266" in found[2]
+
+
 def test_near_copies_match_all_pairs(spark):
     rng, texts = random.Random(4), [None, "", " \n", "Two words", "two  WORDS", "x"]
     for family in range(12):
