@@ -4,9 +4,10 @@ Two unit vectors of cosine c are sqrt(2 - 2c) apart.  After a fixed rotation
 the coordinates are split into blocks; if the squared distance keeps to its
 budget over all blocks, it keeps to the blocks' share in at least one.  So
 each block is joined on its own: vectors are laid into strips along one of
-its coordinates, and only those in the same or neighbouring strips are
-compared.  Pairs within a block's share are checked exactly, and counted in
-the first block that brings them together.
+its coordinates, and each strip is divided further along the coordinates that
+spread most, every part meeting only what lies within reach of it.  Pairs
+within a block's share are checked exactly, and counted in the first block
+that brings them together.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from citelens.llm.components import connected_components, local_roots
 from citelens.llm.stored import stored
 from citelens.llm.vector_search import matrix
 
-BLOCKS = 8
+# Fewer, longer blocks hold fewer unrelated pairs within their share, and are shuffled less often.
+BLOCKS = 4
 # Vectors of a strip compared in one task; larger strips are cut into parts that meet pair by pair.
 PART_VECTORS = 4096
+# Rows compared at once; more are divided, if that leaves out a tenth of the comparisons at least.
 ROWS_AT_ONCE = 512
+LEAST_ROWS = 32
+WAYS = 4
 PAIRS_AT_ONCE = 1 << 16
 
 
@@ -45,6 +50,26 @@ def rotated(units: np.ndarray) -> np.ndarray:
     return out / np.sqrt(n)
 
 
+def within_reach(points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, others) of ``points``: each row comes once, with all others that may lie within ``reach`` of it."""
+    everything = np.arange(len(points))
+    todo = [(everything, everything)]
+    while todo:
+        rows, others = todo.pop()
+        if len(rows) > LEAST_ROWS:
+            own = points[rows]
+            axis = int(np.argmax(own.std(axis=0)))
+            order = np.argsort(own[:, axis], kind="stable")
+            x, y = own[order, axis], points[others, axis]
+            parts = [(rows[order[k]], others[(y >= x[k[0]] - reach) & (y <= x[k[-1]] + reach)])
+                     for k in np.array_split(np.arange(len(rows)), WAYS)]
+            if sum(len(r) * len(o) for r, o in parts) <= 0.9 * len(rows) * len(others):
+                todo += parts
+                continue
+        for k in range(0, len(rows), ROWS_AT_ONCE):
+            yield rows[k:k + ROWS_AT_ONCE], others
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """Links and groups of ``vectors`` (vec_id, embedding, label): one row per vector.
 
@@ -103,15 +128,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         copies = group["copies"].to_numpy()
         within = key[3].as_py() == key[4].as_py()
         links, left, right = np.zeros(len(group), np.int64), [], []
-        for a in range(0, len(group), ROWS_AT_ONCE):
-            some = np.arange(a, min(a + ROWS_AT_ONCE, len(group)))
-            apart = squares[some, None] + squares[None, :] - 2 * own[some] @ own.T
-            ok = (apart <= share + 1e-9) & (some[:, None] < np.arange(len(group))) & ~(guest[some, None] & guest[None, :])
+        for some, others in within_reach(own, reach * (1 + 1e-6)):
+            apart = squares[some, None] + squares[None, others] - 2 * own[some] @ own[others].T
+            i, j = np.nonzero(apart <= share + 1e-9)
+            i, j = some[i], others[j]
+            ok = (i < j) & ~(guest[i] & guest[j])
             if not within:
-                ok &= part[some, None] != part[None, :]
-            i, j = np.nonzero(ok)
+                ok &= part[i] != part[j]
+            i, j = i[ok], j[ok]
             for k in range(0, len(i), PAIRS_AT_ONCE):
-                x, y = some[i[k:k + PAIRS_AT_ONCE]], j[k:k + PAIRS_AT_ONCE]
+                x, y = i[k:k + PAIRS_AT_ONCE], j[k:k + PAIRS_AT_ONCE]
                 linked = (values[x] * values[y]).sum(axis=1) >= cosine * lengths[x] * lengths[y]
                 x, y = x[linked], y[linked]
                 by_block = ((turned[x] - turned[y]) ** 2).reshape(len(x), blocks, width // blocks).sum(axis=2) <= share

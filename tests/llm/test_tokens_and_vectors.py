@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from citelens.llm import byte_pairs, packing, shards, token_matrix, vector_groups, vector_search
 from citelens.llm.stored import stored
-from citelens.llm.text_ids import SPLIT_PATTERN, read_ranks, text_encoder, tokenizer_file
+from citelens.llm.text_ids import SPLIT_PATTERN, read_ranks, special_tokens, text_encoder, tokenizer_file
 
 RNG = random.Random(1)
 BITS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "a", "the", "ing", "é", "ß", "1", "23", "'s", "_", "٣", "漢字", "🙂", "...", ",",
@@ -92,6 +93,17 @@ def test_packing_is_gapless_and_tight(docs, ranks):
     assert packing.pack_pieces(stored(pieces.limit(0), "p"), width=64).count() == 0
 
 
+def test_pieces_have_the_ids_of_the_tokenizer(docs):
+    path = tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    pieces = packing.document_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), special=special_tokens(path))
+    found = {r.doc_id: (r.length, r.ids_crc32) for r in pieces.where("start = 0").collect()}
+    for doc, text in enumerate(TEXTS):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        if len(ids) <= 1024:
+            assert found[doc] == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_local_search_saves_sequences():
     lengths = [RNG.randint(300, 520) for _ in range(200)]
     start = packing.best_fit(lengths, 1024)
@@ -160,6 +172,20 @@ def test_top_scores_of_a_small_table_are_all_returned(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [4, 3, 1, 0]
 
 
+@pytest.mark.parametrize("spread", [0.0, 1.0])
+def test_vectors_meet_only_those_within_reach(spread):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(3000, 16)) * 0.125 + rng.integers(0, 4, (3000, 1)) * spread
+    reach, met, compared = 0.187, np.zeros((3000, 3000), np.int8), 0
+    for rows, others in vector_groups.within_reach(points, reach):
+        met[np.ix_(rows, others)] += 1
+        compared += len(rows) * len(others)
+    assert met.max() == 1 and compared < (0.2 if spread else 0.65) * 3000 ** 2
+    for k in range(0, 3000, 100):
+        near = np.linalg.norm(points - points[k], axis=1) <= reach
+        assert met[k][near].all()
+
+
 def test_similar_vectors_match_brute_force(vectors):
     rows, table = vectors
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows
