@@ -18,7 +18,7 @@ from citelens.llm.stored import stored
 # Bars per histogram, and vectors and queries per block.
 BARS = 4096
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 2048
+BLOCK_QUERIES = 32768
 QUERIES_AT_ONCE = 128
 # Sums of products below this are exact in double precision.
 EXACT = 2.0 ** 53
