@@ -84,9 +84,17 @@ def classes_column() -> Column:
     )
 
 
+def id_text() -> Column:
+    """``id`` as text; a number with an exponent is written in plain digits."""
+    given = V.text("o", "id", default=None)
+    digits = "regexp_replace(cast(try_variant_get(o, '$.id', 'double') AS decimal(38,10)), '[.]?0+$', '')"
+    return F.expr(f"CASE WHEN {given} RLIKE '^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$' AND schema_of_variant({V.get('o', 'id')}) = 'DOUBLE' "
+                  f"THEN coalesce({digits}, {given}) ELSE {given} END")
+
+
 def typed_columns(read_date: Callable[[Column], Column] = strict_day_month_year) -> list[Column]:
     return [
-        _text("id").alias("id"),
+        id_text().alias("id"),
         read_date(_text("publicDate")).alias("public_date"),
         F.expr("try_variant_get(o, '$.source', 'double')").alias("source"),
         digits_int(_text("coAuthorship"), trim=False).alias("co_authorship"),
@@ -108,16 +116,19 @@ def decoded_with_time(messages: DataFrame, read_date: Callable[[Column], Column]
     return items.select(*POSITION, "timestamp", "pos", *typed_columns(read_date))
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Everything up to the next number that is the value of a key, and that number.
+NUMBER_OF_KEY = rf'(?s)\G([^"]*+(?:{_STRING}(?!\s*+:\s*+-?[0-9])[^"]*+)*+{_STRING}\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
 RAW_FIELDS = ("id", "publicDate", "source", "coAuthorship", "citationCount", "refCount", "Class")
 
 
 def raw_features(messages: DataFrame) -> DataFrame:
     """Feature fields kept as text exactly as the JSON values (lists as JSON).
 
-    A parsed number has lost its spelling (``1.0`` or ``1``), so the fields
-    are read from the text of each object.
+    A parsed number has lost its spelling (``1.50`` or ``1.5``), so the fields
+    are read from the text of each object, with the numbers put in quotes.
     """
-    texts = parsed(messages).withColumn("_text", message_text())
+    texts = parsed(messages).withColumn("_text", F.regexp_replace(message_text(), NUMBER_OF_KEY, '$1"$2"'))
     each = F.when(F.expr(V.is_object("_v")), F.array("_text")).otherwise(F.from_json("_text", "array<string>"))
     items = texts.select(*POSITION, each.alias("_each"), F.explode(F.expr(_items_expr())).alias("_item"))
     fields = F.from_json(F.get("_each", F.col("_item.pos")), ", ".join(f"{f} string" for f in RAW_FIELDS))

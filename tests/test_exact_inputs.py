@@ -30,6 +30,25 @@ def test_messages_with_trailing_text_hold_no_feature(spark):
     assert sorted(r.id for r in decode.decode_messages(messages).collect()) == ["1", "3", "4"]
 
 
+def test_replayed_numbers_keep_their_spelling(spark):
+    values = [r'{"id": 1e3, "publicDate": "a \" : 5 \\", "source" : 1.50, "coAuthorship":-0, "citationCount": 12E+2, "Class": ["A : 1", "2"]}',
+              '[{"id": "007", "refCount": 1.0}, 5, {"id": 17, "source": null, "Class": "x: 1"}]', '"text 12: 3"', '{"id": "9: 1"}']
+    rows = [("t", 0, k, None, v.encode()) for k, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    found = {(r.offset, r.pos): tuple(r)[4:] for r in decode.raw_features(messages).collect()}
+    assert found == {
+        (0, 0): ("1e3", 'a " : 5 \\', "1.50", "-0", "12E+2", None, '["A : 1","2"]'), (1, 0): ("007", None, None, None, None, "1.0", None),
+        (1, 2): ("17", None, None, None, None, None, "x: 1"), (3, 0): ("9: 1", None, None, None, None, None, None)}
+
+
+def test_ids_are_written_in_plain_digits(spark):
+    given = ["1e3", "12", '"1000.0"', '"1E3"', "1.5e0", "2e20", '"N0001"', "null"]
+    rows = [("t", 0, k, None, f'{{"id": {v}}}'.encode()) for k, v in enumerate(given)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    found = [r.id for r in decode.decode_messages(messages).orderBy("offset").collect()]
+    assert found == ["1000", "12", "1000.0", "1E3", "1.5", "200000000000000000000", "N0001", None]
+
+
 def test_feature_files_keep_values_as_they_are(spark, scratch):
     rows = [(" 12 ", 'a "b", c', "line\nbreak", "", None, "\\", "x\\\"", "f")]
     table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*csv_io.FEATURE_CSV_COLUMNS, "source_file"]))

@@ -64,7 +64,7 @@ def test_replay_keeps_the_spelling_of_numbers(spark):
     rows = [("t", 0, k, None, v) for k, v in enumerate(values)]
     messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
     got = {(r.offset, r.pos): (r.id, r.source, r.refCount, r.Class) for r in decode.raw_features(messages).collect()}
-    assert got == {(0, 0): ("1", "1.0", None, '["A","B"]'), (1, 2): ("2", "1.5", "3", None), (1, 3): ("3", None, None, None)}
+    assert got == {(0, 0): ("1", "1.0", None, '["A","B"]'), (1, 2): ("2", "1.50", "3", None), (1, 3): ("3", None, None, None)}
 
 
 def test_rejects_are_stored_with_the_features(spark, scratch):
