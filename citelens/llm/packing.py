@@ -90,7 +90,7 @@ def local_search(bins: list[list[int]], lengths: list[int], width: int) -> list[
         source = int(candidates[np.argmax(free[candidates])])
         step = _best_step(source, bins, size, home, free)
         if step is None:
-            stuck[source] = True  # until something changes
+            stuck[source] = True  # until a sequence changes that it could fill
             continue
         out, back, target = step
         for item in out:
@@ -104,7 +104,10 @@ def local_search(bins: list[list[int]], lengths: list[int], width: int) -> list[
         moved = int(size[out].sum()) - (int(size[back]) if back is not None else 0)
         free[source] += moved
         free[target] -= moved
-        stuck[:] = False
+        for changed in (source, target):
+            stuck[changed] = False
+            if free[changed]:
+                stuck[free >= free[changed]] = False
         used -= not bins[source]
     return [sorted(items) for items in bins if items]
 
@@ -114,21 +117,24 @@ def _best_step(source: int, bins: list[set], size: np.ndarray, home: np.ndarray,
     items = sorted(bins[source])
     room = np.where(free <= free[source], free, 0)
     room[source] = 0
-    best, step = 0, None
+    best, step, most = 0, None, room.max()
+    own = {item: int(size[item]) for item in items}
     for item in items:  # move
-        fits = np.flatnonzero(room >= size[item])
-        if len(fits) and size[item] > best:
-            best, step = int(size[item]), ([item], None, int(fits[np.argmin(room[fits])]))
+        if best < own[item] <= most:
+            fits = np.flatnonzero(room >= own[item])
+            best, step = own[item], ([item], None, int(fits[np.argmin(room[fits])]))
     if step:
         return step
     others = np.flatnonzero(room[home] > 0)
-    space = room[home[others]]
+    if not len(others):
+        return None
+    space, lengths = room[home[others]], size[others]
     pairs = [[a, b] for k, a in enumerate(items) for b in items[k + 1:]]
     for out in [[a] for a in items] + pairs:  # one for one, then two for one
-        gain = int(size[out].sum()) - size[others]
-        gain[(gain > space) | (gain <= 0)] = 0
-        if len(gain) and gain.max() > best:
-            k = int(np.argmax(gain))
+        gain = sum(map(own.get, out)) - lengths
+        gain[gain > space] = 0
+        k = int(gain.argmax())
+        if gain[k] > best:
             best, step = int(gain[k]), (out, int(others[k]), int(home[others[k]]))
     return step
 
