@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from citelens.functions.html import parse_html
@@ -102,6 +103,20 @@ def test_listing_cards(spark):
     assert c0.journal == "Journal J" and c0.volume_pages == "Volume 3, P1" and c3.volume_pages == ""
 
 
+@pytest.mark.parametrize("job, subject, html", [
+    (pages.article_details, None, ARTICLE), (pages.listing_cards, "cancer", listing_html(1))])
+def test_rows_of_a_large_batch_are_handed_on_in_parts(spark, monkeypatch, job, subject, html):
+    # Made-up pages, 12 million characters in one batch: no more than some 4 million may be waiting at a time.
+    df = fetches(spark)
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, stage, schema: stage)
+    stage = job(df)
+    page = {"fetch_id": 0, "url": "https://j.example.org/articles/a0", "fetched_at": T0, "subject": subject, "year": 2020,
+            "html": html + "x" * 100_000}
+    parts = list(stage(iter([pa.RecordBatch.from_pylist([page | {"fetch_id": i} for i in range(120)])])))
+    assert [i for part in parts for i in part["fetch_id"].to_pylist()] == list(range(120))
+    assert max(part.num_rows for part in parts) <= 50
+
+
 def test_article_details(spark):
     d = {r.fetch_id: r for r in pages.article_details(fetches(spark)).collect()}
     assert set(d) == {10, 11, 12, 14}
