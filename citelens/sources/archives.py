@@ -170,21 +170,31 @@ def _chunk_batch(batch: pa.RecordBatch, chunk_bytes: int, schema: pa.Schema) ->
     return pa.record_batch([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
 
 
+# A chunk's members are handed on whenever this many bytes of them are read.
+PART_BYTES = 4 << 20
+
+
 def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each chunk, one Arrow batch per chunk."""
-    schema = pa.schema([("archive", pa.string()), ("year", pa.int32()), ("name", pa.string()), ("content", pa.binary())])
+    """The members of each chunk, in Arrow batches of a few megabytes."""
+    def packed(archive: str, year: int, names: list[str], contents: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([archive] * len(names), pa.string()), pa.array([year] * len(names), pa.int32()),
+                                pa.array(names, pa.string()), pa.array(contents, pa.binary())],
+                               names=["archive", "year", "name", "content"])
+
     for batch in batches:
         for year, path, first, last in zip(*(batch.column(c).to_pylist() for c in ("year", "path", "first", "last"))):
-            names, contents = [], []
+            archive, names, contents, size = path.rpartition("/")[2], [], [], 0
             with _open(path) as f, zipfile.ZipFile(f) as zf:
                 for info in zf.infolist()[first:last + 1]:
                     if info.is_dir():
                         continue
                     names.append(info.filename)
                     contents.append(zf.read(info))
-            archive = path.rpartition("/")[2]
-            yield pa.record_batch([pa.array([archive] * len(names), pa.string()), pa.array([year] * len(names), pa.int32()),
-                                   pa.array(names, pa.string()), pa.array(contents, pa.binary())], schema=schema)
+                    size += info.file_size
+                    if size >= PART_BYTES:
+                        yield packed(archive, year, names, contents)
+                        names, contents, size = [], [], 0
+            yield packed(archive, year, names, contents)
 
 
 def find_archives(spark: SparkSession, folder: str, pattern: str = "records_*.zip") -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from citelens import config
@@ -53,6 +54,14 @@ def test_each_archive_is_read_once(spark, scratch):
     assert {(r.name, r.status) for r in rejects.collect()} >= {("2018/2", "invalid_json")}
 
 
+def test_members_of_a_chunk_are_handed_on_in_parts(scratch):
+    write_zip(scratch, 2018, {f"{i:03}": "x" * 1_000_000 for i in range(12)})
+    chunk = pa.RecordBatch.from_pylist([{"year": 2018, "path": f"{scratch}/records_2018.zip", "first": 0, "last": 11}])
+    parts = list(archives._read_chunks(iter([chunk])))
+    assert [n for part in parts for n in part["name"].to_pylist()] == [f"2018/{i:03}" for i in range(12)]
+    assert max(part.nbytes for part in parts) < 6_000_000
+
+
 def test_a_delivery_cut_off_is_written_anew(spark, scratch, monkeypatch):
     write_zip(f"{scratch}/inbox", 2018, {"1": dated(2018, 1)})
     with monkeypatch.context() as patch:
