@@ -69,6 +69,13 @@ def test_article_features_parse_each_page_once(spark, tables):
     assert plan_of(features).count("MapInArrow") == 2
 
 
+def test_subject_classes_are_mapped_without_python(spark, tables):
+    plan = plan_of(articles.subject_classes(tables["page_fetches"], spark))
+    # Rows handed over by Python show up as an existing RDD; reading them starts workers of their own.
+    assert "BroadcastHashJoin" in plan and "ExistingRDD" not in plan
+    assert not any(s in plan for s in PYTHON_STAGES)
+
+
 def test_command_line_runner_finds_jobs(spark, data_root, scratch):
     from citelens.plans import run
 
