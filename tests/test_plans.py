@@ -69,6 +69,13 @@ def test_article_features_parse_each_page_once(spark, tables):
     assert plan_of(features).count("MapInArrow") == 2
 
 
+def test_article_features_start_python_workers_for_pages_only(spark, tables):
+    fetches = tables["page_fetches"]
+    plan = plan_of(articles.checked_article_features(pages.listing_cards(fetches), pages.article_details(fetches), spark))
+    assert "ExistingRDD" not in plan
+    assert not any(s in plan for s in PYTHON_STAGES if s != "MapInArrow")
+
+
 def test_subject_classes_are_mapped_without_python(spark, tables):
     plan = plan_of(articles.subject_classes(tables["page_fetches"], spark))
     # Rows handed over by Python show up as an existing RDD; reading them starts workers of their own.
