@@ -30,12 +30,12 @@ class CharTagger:
             self.weights |= {f"{side}.in": rng.normal(0, 0.3, (codes, 4 * hidden)), f"{side}.back": draw(hidden, 4 * hidden),
                              f"{side}.bias": start}
 
-    def _run(self, side: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each character, reading towards the end, and what the gradient needs."""
+    def _run(self, side: str, x: np.ndarray, kept: list | None = None) -> np.ndarray:
+        """States after each character, reading towards the end; ``kept`` gets what the gradient needs."""
         w, n = self.weights, self.hidden
         given = w[f"{side}.in"][x] + w[f"{side}.bias"]
         h = c = np.zeros((len(x), n), given.dtype)
-        states, kept = np.empty((*x.shape, n), given.dtype), []
+        states = np.empty((*x.shape, n), given.dtype)
         for t in range(x.shape[1]):
             z = given[:, t] + h @ w[f"{side}.back"]
             gates, new = _sigmoid(z[:, :3 * n]), np.tanh(z[:, 3 * n:])
@@ -45,8 +45,9 @@ class CharTagger:
             squashed = np.tanh(c)
             h = o * squashed
             states[:, t] = h
-            kept.append((i, f, o, new, squashed, *before))
-        return states, kept
+            if kept is not None:
+                kept.append((i, f, o, new, squashed, *before))
+        return states
 
     def _run_gradient(self, side: str, x: np.ndarray, kept: list, wanted: np.ndarray, grads: dict) -> None:
         back = self.weights[f"{side}.back"]
@@ -63,15 +64,19 @@ class CharTagger:
             dh, dc = dz @ back.T, dc * f
         grads |= {f"{side}.in": d_in, f"{side}.back": d_back, f"{side}.bias": d_in.sum(axis=0)}
 
-    def emissions(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
-        left, kept_left = self._run("left", x)
-        right, kept_right = self._run("right", x[:, ::-1])
+    def emissions(self, x: np.ndarray, training: bool = False) -> tuple[np.ndarray, tuple]:
+        """The score of every tag at each character, and what the gradient needs of it.
+
+        The steps of both runs, many times the size of the scores, are kept only for training.
+        """
+        kept_left, kept_right = ([], []) if training else (None, None)
+        left, right = self._run("left", x, kept_left), self._run("right", x[:, ::-1], kept_right)
         both = np.concatenate([left, right[:, ::-1]], axis=2)
         return both @ self.weights["out"] + self.weights["bias"], (both, kept_left, kept_right)
 
     def gradient(self, x: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
         """Mean negative log likelihood per window, and its gradient."""
-        score, (both, kept_left, kept_right) = self.emissions(x)
+        score, (both, kept_left, kept_right) = self.emissions(x, training=True)
         step, (rows, length, kinds) = self.weights["next"], score.shape
         ahead, behind = np.empty_like(score), np.zeros_like(score)
         ahead[:, 0] = score[:, 0]

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +35,32 @@ WINDOW = 96
 HALF = WINDOW // 2
 # How much each place of a window counts where windows overlap.
 WEIGHTS = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1).astype(np.float32)
+# Windows that the tagger reads at once, and bytes of text that are worked on at once.
+WINDOWS_AT_ONCE = 256
+TEXT_AT_ONCE = 2 << 20
 SAMPLE_DOCS = 12_000
 SAMPLE_WINDOWS = 100_000
 # What a tagged address must show at least: words on both sides of the "@" and a name with a dot behind it.
 ADDRESS = re.compile(r"\w\s*@\s*\w.*?\.\s*\w", re.S)
 # Character codes: one for each ASCII mark, and one each for letters by case, digits, white space and the rest.
 CODES = np.array([ord(" ") if chr(c).isspace() else ord("0") if chr(c).isdigit() else ord("A") if chr(c).isupper()
-                  else ord("a") if chr(c).isalpha() else c for c in range(128)] + [1], np.int64)
+                  else ord("a") if chr(c).isalpha() else c for c in range(128)] + [1], np.uint8)
 
 Span = tuple[str, int, int]
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, a few at a time: a part ends after about ``TEXT_AT_ONCE`` bytes of text.
+
+    What Python makes of a part takes many times the room of its texts.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the checksum of those before it."""
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -122,7 +138,7 @@ def training_windows(text: str, most: int = 40) -> Iterator[tuple[bytes, bytes]]
             tags[start:end] = KINDS.index(kind) + 1
         starts = windows(own)
         for start in starts[::max(1, -(-len(starts) // most))]:
-            yield cut(codes, start).astype(np.uint8).tobytes(), cut(tags, start).tobytes()
+            yield cut(codes, start).tobytes(), cut(tags, start).tobytes()
 
 
 def fit_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 300,
@@ -134,7 +150,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 300
     gets ``sample_windows`` of them at most, of 200 bytes each.
     """
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             found = [pair for text in batch["text"].to_pylist() for pair in training_windows(text)]
             yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], pa.binary()) for side in (0, 1)], names=["codes", "tags"])
 
@@ -163,8 +179,8 @@ def stretches(starts: set[int]) -> list[tuple[int, int]]:
 def tags_of_stretches(codes: list[np.ndarray], places: list[tuple[int, int, int]], tagger: CharTagger) -> list[np.ndarray]:
     """Tags of each stretch (text, first start, windows): its windows' scores are joined, then decoded as one row."""
     every = [(k, start + n * HALF) for k, start, count in places for n in range(count)]
-    scores = np.concatenate([tagger.emissions(np.stack([cut(codes[k], start) for k, start in every[a:a + 2048]]))[0]
-                             for a in range(0, len(every), 2048)])
+    scores = np.concatenate([tagger.emissions(np.stack([cut(codes[k], start) for k, start in every[a:a + WINDOWS_AT_ONCE]]))[0]
+                             for a in range(0, len(every), WINDOWS_AT_ONCE)])
     # A window knows most about its middle.
     scores *= WEIGHTS[None, :, None]
     out, at = [], 0
@@ -246,7 +262,7 @@ def found_personal_data(docs: DataFrame, tagger: CharTagger | None) -> DataFrame
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             found = personal_spans(batch["text"].to_pylist(), tagger)
             counts = [pa.array([sum(s[0] == kind for s in spans) for _, spans in found], pa.int64()) for kind in KINDS]
             yield pa.RecordBatch.from_arrays(
@@ -267,7 +283,7 @@ def masked(docs: DataFrame, tagger: CharTagger | None) -> DataFrame:
     """
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             texts = batch["text"].to_pylist()
             for k, (_, spans) in enumerate(personal_spans(texts, tagger)):
                 if spans:

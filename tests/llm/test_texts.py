@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from citelens.llm import language, main_text, near_copies, personal_data
@@ -127,6 +129,22 @@ def test_personal_data_is_masked_and_the_rest_kept(spark):
     assert personal_data.fit_tagger(docs.limit(0)) is None
 
 
+def test_looking_for_personal_data_takes_little_memory():
+    # Made up for the test: no real numbers.
+    texts = [f"{words(k, 300)} +1 555 555 {1000 + k} {words(k + 1, 300)}" for k in range(20)] * 100
+    tagger = CharTagger(129, 5)
+    tagger.weights["bias"][0] = 50  # finds nothing
+    tracemalloc.start()
+    personal_data.personal_spans(texts, tagger)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(len(texts) + 1), "text": [None, *texts]})
+    parts = list(personal_data.small_parts([docs, docs.slice(0, 0), docs.slice(7)]))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([docs, docs.slice(7)]))
+    assert max(part["text"].nbytes for part in parts) < 1.1 * personal_data.TEXT_AT_ONCE
+
+
 def test_the_tagger_finds_disguised_forms_whole(spark):
     # Made up for the test: no real addresses or numbers.
     def line(k):
